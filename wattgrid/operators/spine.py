@@ -88,6 +88,7 @@ def block_cell_hours(
     last: int,
     anchor: str = "day_start",
     partitions: int | None = None,
+    key: str = "data_block_id",
 ) -> DataFrame:
     """Spine of (block, datetime, latitude, longitude) for an hour window.
 
@@ -97,18 +98,18 @@ def block_cell_hours(
     so that no single task generates the whole spine.
     """
     axes = grid_axes(cells)
-    n = partitions or blocks.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        blocks.select("data_block_id", anchor)
-        .repartition(n, "data_block_id")
+        blocks.select(key, anchor)
+        .repartition(n, key)
         .select(
-            "data_block_id",
+            key,
             F.explode(hour_range(F.col(anchor), first, last)).alias("datetime"),
             axes.select("lats").scalar().alias("_lats"),
             axes.select("lons").scalar().alias("_lons"),
         )
-        .select("data_block_id", "datetime", F.explode("_lats").alias("latitude"), "_lons")
-        .select("data_block_id", "datetime", "latitude", F.explode("_lons").alias("longitude"))
+        .select(key, "datetime", F.explode("_lats").alias("latitude"), "_lons")
+        .select(key, "datetime", "latitude", F.explode("_lons").alias("longitude"))
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -39,3 +39,13 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A folder under the work folder that no earlier run has used."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used for small results that a plan reads several times (fitted models,
+    category lists), so they are computed once and their lineage is cut.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
