@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from wattgrid.functions.calendar import cyclic, is_holiday, lunar_day, part
 from wattgrid.operators.columns import one_hot
-from wattgrid.operators.spine import hour_range
+from wattgrid.operators.spine import distinct_or_fail, hour_range
 from wattgrid.plans import base
 from wattgrid.sources.schemas import B, CLIENT, SEGMENT
-from wattgrid.sources.tables import Tables
+from wattgrid.session import run_dir
+from wattgrid.sources.sinks import read_back, write_partitioned
+from wattgrid.sources.tables import Tables, quarantined
 
 
 def segment_hourly_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,14 +164,17 @@ def aligned_segment_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_hours(Tables(spark, data_dir)).select(B, *SEGMENT, "datetime", "target")
 
 
-def lag_by_block(sh: DataFrame, lag: int = 2, name: str = "rev_target") -> DataFrame:
+def lag_by_block(
+    sh: DataFrame, lag: int = 2, name: str = "rev_target", source: DataFrame | None = None
+) -> DataFrame:
     """Attach the same segment's value at the same hour of day ``lag`` blocks earlier.
 
     Blocks are matched by number, not by elapsed time, so a gap in the series
-    gives null rather than a value from the wrong day.
+    gives null rather than a value from the wrong day.  ``source`` holds the
+    earlier values (default: ``sh`` itself).
     """
     src = (
-        sh.select((F.col(B) + F.lit(lag)).alias(B), *SEGMENT, F.hour("datetime").alias("hour"), "target")
+        (sh if source is None else source).select((F.col(B) + F.lit(lag)).alias(B), *SEGMENT, F.hour("datetime").alias("hour"), "target")
         .groupBy(B, *SEGMENT, "hour")
         .agg(F.sum("target").alias(name))
     )
@@ -188,7 +193,11 @@ def revealed_target_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which blocks have every input a feature row needs."""
-    t = Tables(spark, data_dir)
+    return block_flags(Tables(spark, data_dir))
+
+
+def block_flags(t: Tables) -> DataFrame:
+    """Per block with readings, which inputs it has and whether it is complete."""
     blocks = t("meter_readings").select(B).distinct()
     flags = {
         "has_clients": "client_capacity",
@@ -238,3 +247,34 @@ def client_keys_with_readings(t: Tables, production_only: bool = False) -> DataF
     if production_only:
         r = r.where(F.col("is_consumption") == 0)
     return r.select(B, *CLIENT).distinct()
+
+
+READING_COLUMNS = [
+    "row_id",
+    "county",
+    "is_business",
+    "product_type",
+    "target",
+    "is_consumption",
+    "datetime",
+    B,
+    "prediction_unit_id",
+]
+
+
+def load_meter_readings_to(spark: SparkSession, data_dir: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Ingest meter readings into a table partitioned by block at ``path``.
+
+    Rows that do not fit the declared schema go to ``<path>_quarantine``.
+    Re-sent copies collapse to one row; one row_id with two different rows
+    fails the job.  Re-running replaces the table, so it stays the same.
+    """
+    rows = Tables(spark, data_dir, fmt)("meter_readings").select(*READING_COLUMNS)
+    write_partitioned(distinct_or_fail(rows, ["row_id"], "row_id"), path, tie=["row_id"])
+    quarantined(spark, data_dir, "meter_readings", fmt).write.mode("overwrite").parquet(f"{path}_quarantine")
+    return read_back(spark, path, READING_COLUMNS)
+
+
+def load_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest meter readings into a new table under the work folder and read it back."""
+    return load_meter_readings_to(spark, data_dir, run_dir(spark, "meter_readings"))

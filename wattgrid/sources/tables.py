@@ -106,15 +106,44 @@ def quarantined(spark: SparkSession, data_dir: str, name: str, fmt: str = "parqu
 
 
 class Tables:
-    """Lazy access to the input tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    """Lazy access to the input tables of one data folder.
+
+    ``blocks`` optionally restricts every table that has ``data_block_id`` to
+    those blocks; the filter is a literal ``IN`` list, so it reaches the scan
+    (and prunes partitions of block-partitioned inputs).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        fmt: str = "parquet",
+        blocks=None,
+        frames: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self.blocks = None if blocks is None else sorted({int(b) for b in blocks})
+        self.frames = dict(frames or {})
+
+    def only(self, blocks) -> "Tables":
+        """The same tables restricted to the given block numbers."""
+        return Tables(self.spark, self.data_dir, self.fmt, blocks, self.frames)
+
+    def using(self, **frames: DataFrame) -> "Tables":
+        """The same tables with some replaced by given DataFrames (already typed)."""
+        return Tables(self.spark, self.data_dir, self.fmt, self.blocks, {**self.frames, **frames})
+
+    def _restrict(self, df: DataFrame) -> DataFrame:
+        if self.blocks is None or "data_block_id" not in df.columns:
+            return df
+        return df.where(F.col("data_block_id").isin(self.blocks))
 
     def __call__(self, name: str, *, with_order: bool = False) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name, fmt=self.fmt, with_order=with_order)
+        if name in self.frames:
+            return self._restrict(self.frames[name])
+        return self._restrict(read_table(self.spark, self.data_dir, name, fmt=self.fmt, with_order=with_order))
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, name, self.fmt)
+        return self._restrict(read_raw(self.spark, self.data_dir, name, self.fmt))
