@@ -67,7 +67,7 @@ def test_baseline_equals_minimum_norm_solve(spark):
             x[i, 1 + counties.index(c)] = 1
             x[i, 1 + len(counties) + products.index(p)] = 1
         w = np.linalg.pinv(x) @ np.log(g.target.to_numpy() + 1e-7)
-        m = model.set_index(group).loc[key]
+        m = model[(model[group] == pd.Series(key, index=group)).all(axis=1)]
         terms = ["intercept"] + [f"county_{c}" for c in counties] + [f"product_type_{p}" for p in products]
         got = m.set_index("term").loc[terms, "weight"].to_numpy()
         assert np.allclose(got, w, atol=1e-6)

@@ -67,26 +67,39 @@ def unique_readings(t: Tables) -> DataFrame:
     Copies are exact, so keeping any one of them is exact.  The aggregation
     combines copies map-side before the shuffle on ``row_id``.
     """
+    return t.memo("unique_readings", lambda: _unique_readings(t))
+
+
+def _unique_readings(t: Tables) -> DataFrame:
     return t("meter_readings").dropDuplicates(["row_id"])
 
 
 def segment_hours(t: Tables, units: bool = False) -> DataFrame:
     """Hourly target per segment and block: sum of non-null readings.
 
-    ``target`` is null when every reading of the hour is null.  With
-    ``units`` the smallest ``row_id`` and the number of distinct metering
-    units are added.
+    ``target`` is null when every reading of the hour is null; ``row_id`` is
+    the smallest reading id of the hour.  With ``units`` the number of
+    distinct metering units is added (a second, unit-level shuffle).
     """
-    aggs = [F.sum("target").alias("target")]
+    return t.memo(("segment_hours", units), lambda: _segment_hours(t, units))
+
+
+def _segment_hours(t: Tables, units: bool) -> DataFrame:
+    aggs = [F.sum("target").alias("target"), F.min("row_id").alias("row_id")]
     if units:
-        aggs += [F.min("row_id").alias("row_id"), F.count_distinct("prediction_unit_id").alias("units")]
+        aggs.append(F.count_distinct("prediction_unit_id").alias("units"))
     return unique_readings(t).groupBy(B, *SEGMENT, "datetime").agg(*aggs)
 
 
 def block_starts(t: Tables) -> DataFrame:
     """Per block, the earliest reading and midnight of its day (the block's day D)."""
+    return t.memo("block_starts", lambda: _block_starts(t))
+
+
+def _block_starts(t: Tables) -> DataFrame:
+    # From the segment-hour totals, so the readings are scanned only once.
     return (
-        t("meter_readings")
+        segment_hours(t)
         .groupBy(B)
         .agg(F.min("datetime").alias("first_reading"))
         .select(B, "first_reading", day_start(F.col("first_reading")).alias("day_start"))
@@ -95,6 +108,10 @@ def block_starts(t: Tables) -> DataFrame:
 
 def station_map(t: Tables) -> DataFrame:
     """Cell-to-county map on integer tenths of a degree; a cell with two counties fails."""
+    return t.memo("station_map", lambda: _station_map(t))
+
+
+def _station_map(t: Tables) -> DataFrame:
     cells = t("station_county_map").select(
         wx.quantize(F.col("latitude")).alias("latitude"),
         wx.quantize(F.col("longitude")).alias("longitude"),
@@ -105,6 +122,10 @@ def station_map(t: Tables) -> DataFrame:
 
 def clean_observed(t: Tables) -> DataFrame:
     """Observed weather on integer cells, first row per block, hour and cell."""
+    return t.memo("clean_observed", lambda: _clean_observed(t))
+
+
+def _clean_observed(t: Tables) -> DataFrame:
     w = t("weather_observed", with_order=True)
     wind = wx.wind_from_direction(F.col("windspeed_10m"), F.col("winddirection_10m"))
     precip = wx.observed_precipitation(F.col("rain"), F.col("snowfall"))
@@ -127,6 +148,10 @@ def clean_observed(t: Tables) -> DataFrame:
 
 def clean_forecast(t: Tables) -> DataFrame:
     """Forecast weather on integer cells, first row per block, forecast time and cell."""
+    return t.memo("clean_forecast", lambda: _clean_forecast(t))
+
+
+def _clean_forecast(t: Tables) -> DataFrame:
     w = t("weather_forecast", with_order=True)
     wind = wx.wind_from_components(F.col("u_wind_component_10m"), F.col("v_wind_component_10m"))
     derived = {
@@ -149,11 +174,19 @@ def clean_forecast(t: Tables) -> DataFrame:
 
 def reading_counties(t: Tables) -> DataFrame:
     """Distinct (block, county) pairs that have a meter reading."""
-    return t("meter_readings").select(B, "county").distinct()
+    return t.memo("reading_counties", lambda: _reading_counties(t))
+
+
+def _reading_counties(t: Tables) -> DataFrame:
+    return segment_hours(t).select(B, "county").distinct()
 
 
 def client_reports(t: Tables) -> DataFrame:
     """Client capacity rows, one per client and block (exact repeats collapse)."""
+    return t.memo("client_reports", lambda: _client_reports(t))
+
+
+def _client_reports(t: Tables) -> DataFrame:
     rows = t("client_capacity").select(B, *CLIENT, "eic_count", "installed_capacity", "date")
     return distinct_or_fail(rows, [B, *CLIENT], "client and block")
 

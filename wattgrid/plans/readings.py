@@ -198,7 +198,11 @@ def complete_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_flags(t: Tables) -> DataFrame:
     """Per block with readings, which inputs it has and whether it is complete."""
-    blocks = t("meter_readings").select(B).distinct()
+    return t.memo("block_flags", lambda: _block_flags(t))
+
+
+def _block_flags(t: Tables) -> DataFrame:
+    blocks = base.block_starts(t).select(B)
     flags = {
         "has_clients": "client_capacity",
         "has_power": "power_prices",

@@ -85,6 +85,10 @@ def weather_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_spine(t: Tables, kind: str) -> DataFrame:
     """Blocks with readings times all grid cells times the observed or forecast hours."""
+    return t.memo(("weather_spine", kind), lambda: _weather_spine(t, kind))
+
+
+def _weather_spine(t: Tables, kind: str) -> DataFrame:
     first, last = OBSERVED_WINDOW if kind == "observed" else FORECAST_WINDOW
     return block_cell_hours(base.block_starts(t), base.station_map(t), first, last)
 
@@ -101,6 +105,10 @@ def weather_grid_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_forecast(t: Tables) -> DataFrame:
     """Forecast of every cell over the block's 47-hour window, gaps filled along time."""
+    return t.memo("filled_forecast", lambda: _filled_forecast(t))
+
+
+def _filled_forecast(t: Tables) -> DataFrame:
     spine = weather_spine(t, "forecast")
     fc = base.clean_forecast(t).select(*CELL_KEYS, *FORECAST_OUT)
     aligned = spine.join(fc, CELL_KEYS, "left")
@@ -125,6 +133,10 @@ def county_means(df: DataFrame, keys: list[str], measures: list[str]) -> DataFra
 
 def observed_hourly(t: Tables) -> DataFrame:
     """Cell-mean observed weather per block, metered county and hour of day."""
+    return t.memo("observed_hourly", lambda: _observed_hourly(t))
+
+
+def _observed_hourly(t: Tables) -> DataFrame:
     obs = with_county(base.clean_observed(t), t).withColumn("hour", F.hour("datetime"))
     means = county_means(obs, [B, "county", "hour"], OBSERVED_OUT)
     spine = base.reading_counties(t).select(B, "county", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
@@ -139,6 +151,10 @@ def county_observed_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_hourly(t: Tables) -> DataFrame:
     """Cell-mean filled forecast per block, metered county and forecast hour."""
+    return t.memo("forecast_hourly", lambda: _forecast_hourly(t))
+
+
+def _forecast_hourly(t: Tables) -> DataFrame:
     fc = with_county(filled_forecast(t), t)
     means = county_means(fc, [B, "county", "datetime"], FORECAST_OUT)
     first, last = FORECAST_WINDOW
@@ -195,7 +211,7 @@ def forecast_summary(hourly: DataFrame, target_times: DataFrame) -> DataFrame:
 def forecast_county_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of each county's forecast over the target day's hours and the whole window."""
     t = Tables(spark, data_dir)
-    return forecast_summary(forecast_hourly(t), t("meter_readings"))
+    return forecast_summary(forecast_hourly(t), base.segment_hours(t))
 
 
 def donor_cell_replacement(spark: SparkSession, data_dir: str, pairs=tuple(FAULTY_CELLS)) -> DataFrame:

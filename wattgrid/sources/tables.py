@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,37 +37,34 @@ def _scan(spark: SparkSession, data_dir: str, name: str, fmt: str) -> DataFrame:
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def _typed(raw: DataFrame, name: str, fmt: str) -> tuple[list[Column], Column]:
-    """Typed columns and a flag that is true for rows that fit the schema."""
-    fits = F.lit(True)
-    cols = []
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _typed_exprs(name: str, fmt: str, nan_as_null: bool) -> tuple[list[str], str]:
+    """SQL projections typing each column, and the condition of rows that fit.
+
+    Built as SQL text so a wide table costs one call to the JVM, not one per
+    column and function.
+    """
+    exprs, fits = [], []
     for f in SCHEMAS[name]:
-        c = F.col(f.name)
+        c = _q(f.name)
         if fmt == "csv":
-            cast = F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})")
-            fits = fits & (c.isNull() | cast.isNotNull())
+            cast = f"try_cast({c} AS {f.dataType.simpleString()})"
+            fits.append(f"({c} IS NULL OR {cast} IS NOT NULL)")
             c = cast
-        cols.append(c.alias(f.name))
-    for k in REQUIRED[name]:
-        fits = fits & F.col(k).isNotNull()
-    return cols, fits
-
-
-def _nan_to_null(df: DataFrame, name: str) -> DataFrame:
-    doubles = {f.name for f in SCHEMAS[name] if isinstance(f.dataType, T.DoubleType)}
-    return df.select(
-        [
-            F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if c in doubles else F.col(c)
-            for c in df.columns
-        ]
-    )
+        if nan_as_null and isinstance(f.dataType, T.DoubleType):
+            c = f"nanvl({c}, CAST(NULL AS DOUBLE))"
+        exprs.append(f"{c} AS {_q(f.name)}")
+    fits += [f"{_q(k)} IS NOT NULL" for k in REQUIRED[name]]
+    return exprs, " AND ".join(fits) if fits else "TRUE"
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """The table as stored, typed by name, NaN kept, nothing removed."""
-    raw = _scan(spark, data_dir, name, fmt)
-    cols, _ = _typed(raw, name, fmt)
-    return raw.select(cols)
+    exprs, _ = _typed_exprs(name, fmt, nan_as_null=False)
+    return _scan(spark, data_dir, name, fmt).selectExpr(*exprs)
 
 
 def read_table(
@@ -81,28 +78,17 @@ def read_table(
 ) -> DataFrame:
     """Rows that fit the declared schema, typed and matched by column name."""
     raw = _scan(spark, data_dir, name, fmt)
-    cols, fits = _typed(raw, name, fmt)
-    extra = []
+    exprs, fits = _typed_exprs(name, fmt, nan_as_null)
     if with_order:
-        if fmt == "parquet":
-            extra = [
-                F.col("_metadata.file_path").alias("_src_file"),
-                F.col("_metadata.row_index").alias("_src_row"),
-            ]
-        else:
-            extra = [
-                F.col("_metadata.file_path").alias("_src_file"),
-                F.monotonically_increasing_id().alias("_src_row"),
-            ]
-    df = raw.select(*cols, *extra, fits.alias("_fits")).where("_fits").drop("_fits")
-    return _nan_to_null(df, name) if nan_as_null else df
+        row = "_metadata.row_index" if fmt == "parquet" else "monotonically_increasing_id()"
+        exprs += ["_metadata.file_path AS _src_file", f"{row} AS _src_row"]
+    return raw.where(fits).selectExpr(*exprs)
 
 
 def quarantined(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Rows that do not fit the declared schema, with their raw values."""
-    raw = _scan(spark, data_dir, name, fmt)
-    _, fits = _typed(raw, name, fmt)
-    return raw.where(~fits)
+    _, fits = _typed_exprs(name, fmt, nan_as_null=False)
+    return _scan(spark, data_dir, name, fmt).where(f"NOT ({fits})")
 
 
 class Tables:
@@ -126,6 +112,17 @@ class Tables:
         self.fmt = fmt
         self.blocks = None if blocks is None else sorted({int(b) for b in blocks})
         self.frames = dict(frames or {})
+        self._memo: dict = {}
+
+    def memo(self, key, build):
+        """Build a derived DataFrame once per Tables; later calls reuse it.
+
+        Reusing one DataFrame object keeps plans small to build and lets Spark
+        reuse the exchanges of identical sub-plans within one query.
+        """
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def only(self, blocks) -> "Tables":
         """The same tables restricted to the given block numbers."""
@@ -142,8 +139,11 @@ class Tables:
 
     def __call__(self, name: str, *, with_order: bool = False) -> DataFrame:
         if name in self.frames:
-            return self._restrict(self.frames[name])
-        return self._restrict(read_table(self.spark, self.data_dir, name, fmt=self.fmt, with_order=with_order))
+            return self.memo(("frame", name), lambda: self._restrict(self.frames[name]))
+        return self.memo(
+            ("table", name, with_order),
+            lambda: self._restrict(read_table(self.spark, self.data_dir, name, fmt=self.fmt, with_order=with_order)),
+        )
 
     def raw(self, name: str) -> DataFrame:
-        return self._restrict(read_raw(self.spark, self.data_dir, name, self.fmt))
+        return self.memo(("raw", name), lambda: self._restrict(read_raw(self.spark, self.data_dir, name, self.fmt)))
