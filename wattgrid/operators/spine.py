@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgrid.functions.calendar import add_hours
@@ -23,14 +23,18 @@ def _cols(df: DataFrame, drop: Sequence[str]) -> list[str]:
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ORDER) -> DataFrame:
     """Keep, per key, the row that comes first by the ``order`` columns.
 
-    This is an aggregation of ``min(struct(order..., values...))``, so it
-    combines map-side and never sorts a whole partition; a hot key is reduced
-    before the shuffle.  The order columns are dropped.
+    ``row_number() = 1`` over the key: rows are shuffled once by key and each
+    partition is sorted in parallel after the shuffle.  (An aggregation of
+    ``min(struct(...))`` cannot use a hash aggregate, because its buffer is a
+    struct, and would sort every input split before the shuffle as well.)
+    The order columns are dropped.
     """
     values = _cols(df, list(keys) + list(order))
-    best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values]))
-    return df.groupBy(*keys).agg(best.alias("_first")).select(
-        *keys, *[F.col(f"_first.`{c}`").alias(c) for c in values]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return (
+        df.withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .select(*keys, *values)
     )
 
 
