@@ -19,16 +19,19 @@ def nearest_fill(
 
     At an edge the one value that exists is used; an all-null series stays
     null.  ``10, null, null, 40`` becomes ``10, 25, 25, 40``.  Each column is
-    filled on its own.  Both windows share one partitioning and ordering, so
-    each partition is sorted once whatever the number of columns.  The frame
-    from the current row to the end is evaluated per row, which is meant for
-    short series such as the 24 or 47 hours of a block and cell.  ``flag``
-    names an optional boolean column that is true where the first of
+    filled on its own.  Two running windows (one ascending, one descending)
+    are shared by all columns, so each partition is sorted twice whatever the
+    number of columns, and every value is computed incrementally; a frame
+    from the current row to the end would be recomputed for every row.
+    ``flag`` names an optional boolean column that is true where the first of
     ``columns`` was filled.
     """
-    base = Window.partitionBy(*partition).orderBy(*order)
-    fwd = base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bwd = base.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    fwd = Window.partitionBy(*partition).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    bwd = Window.partitionBy(*partition).orderBy(*[F.col(o).desc() for o in order]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     out = []
     for c in df.columns:
         if c not in columns:
@@ -36,7 +39,7 @@ def nearest_fill(
             continue
         x = F.col(c)
         prev = F.last(x, ignorenulls=True).over(fwd)
-        nxt = F.first(x, ignorenulls=True).over(bwd)
+        nxt = F.last(x, ignorenulls=True).over(bwd)
         filled = (
             F.when(x.isNotNull(), x)
             .when(prev.isNotNull() & nxt.isNotNull(), (prev + nxt) / F.lit(2.0))
