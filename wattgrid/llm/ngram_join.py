@@ -9,7 +9,7 @@
    parts out of one and a half times the bound; a pair at the threshold then misses all of them with a
    probability below 1e-10, whatever the texts.
 3. Sets with an equal key are first compared with the smallest of them.  Where a key still spans
-   several components, its members meet in tiles, pair by pair.  A tile holds two runs of at most
+   several components, its members meet in tiles, each with those of other components.  A tile holds two runs of at most
    about ``TILE`` members, so no task holds a whole group.
 4. The differing bits of two bitmaps bound the overlap from above.  Pairs that the bound allows are
    settled by intersecting their sorted n-gram arrays.
@@ -172,8 +172,11 @@ def _may_link(similarity: Fraction) -> str:
     return f"{u} * least(n, m) >= {s} * greatest(n, m) AND {u} * (n + m - {differ}) >= {s} * (n + m + {differ})"
 
 
-def _tiles(similarity: Fraction):
-    """Compare the two runs of each tile by component, size and bitmap, all at once."""
+def _tiles(similarity: Fraction, nearest: bool):
+    """Compare the two runs of each tile by component, size and bitmap, all at once.
+
+    With ``nearest``, each member gives only its closest partner.
+    """
     s, u = similarity.numerator, similarity.denominator
 
     def compare(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +187,11 @@ def _tiles(similarity: Fraction):
         for word in range(bits.shape[1]):
             differ += np.bitwise_count(bits[left, word][:, None] ^ bits[right, word][None, :])
         ok = (rows["component"][left][:, None] != rows["component"][right][None, :]) & (u * (n + m - differ) >= s * (n + m + differ))
-        i, j = np.nonzero(ok)
+        if nearest and len(right):
+            i = np.flatnonzero(ok.any(axis=1))
+            j = np.where(ok[i], differ[i], BITS + 1).argmin(axis=1)
+        else:
+            i, j = np.nonzero(ok)
         return rows["doc"][left[i]], rows["doc"][right[j]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +210,8 @@ def _tiles(similarity: Fraction):
             found = [compare({k: v[a:b] for k, v in columns.items()}) for a, b in zip(heads, stops, strict=True)]
             if found:
                 a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.record_batch({"a": pa.array(np.maximum(a, b)), "b": pa.array(np.minimum(a, b))})
+                a, b = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
+                yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
 
     return run
 
@@ -252,9 +260,12 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: Fraction = Fracti
     )
     links = _verified(docs, pairs, n, similarity)
     joined = components(links)
-    more = _remaining(shared, sets, joined, similarity)
-    if not more.isEmpty():
-        joined = components(links.unionAll(_verified(docs, more, n, similarity)))
+    # Closest partners first: they join most of a large group, which leaves few pairs to the full comparison.
+    for nearest in (True, False):
+        more = _remaining(shared, sets, joined, similarity, nearest)
+        if not more.isEmpty():
+            links = links.unionAll(_verified(docs, more, n, similarity))
+            joined = components(links)
 
     classes = (
         sets.join(joined.withColumnRenamed("node", "doc"), "doc", "left")
@@ -275,8 +286,12 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, similarity: Fraction) -
     return stored(both.select("a", "b", "x", "y").mapInArrow(_similar(similarity), "a long, b long"), "ngram_links")
 
 
-def _remaining(shared: DataFrame, sets: DataFrame, joined: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs that share a key, lie in different components and pass the bitmap bound."""
+def _remaining(shared: DataFrame, sets: DataFrame, joined: DataFrame, similarity: Fraction, nearest: bool) -> DataFrame:
+    """Pairs that share a key, lie in different components and pass the bitmap bound.
+
+    With ``nearest``, only each member's closest partner, under an eighth of the keys.
+    """
+    shared = shared.where("pmod(key, 8) = 0") if nearest else shared
     members = shared.select("key", F.explode(F.array("node", "near")).alias("set_id")).distinct()
     known = sets.join(joined.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     members = members.join(known.select("set_id", "component"), "set_id")
@@ -287,5 +302,5 @@ def _remaining(shared: DataFrame, sets: DataFrame, joined: DataFrame, similarity
         "xxhash64(key, least(run, other), greatest(run, other)) AS tile", "set_id", "CASE WHEN run = other THEN 1 WHEN run < other THEN 0 ELSE 2 END AS side"
     )
     rows = tiled.join(known.select("set_id", "doc", "n", "bits", "component"), "set_id").drop("set_id")
-    found = rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(_tiles(similarity), "a long, b long")
+    found = rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(_tiles(similarity, nearest), "a long, b long")
     return stored(found.where("a <> b").distinct(), "ngram_remaining")
