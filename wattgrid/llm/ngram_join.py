@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgrid.llm.common import slices, stored
+from wattgrid.llm.common import slices, stored, tiles, whole_groups
 from wattgrid.llm.components import components
 from wattgrid.llm.words import mix, shingle_hashes, word_hashes
 
@@ -195,32 +195,17 @@ def _tiles(similarity: Fraction, nearest: bool):
         return rows["doc"][left[i]], rows["doc"][right[j]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-        for batch in _with_end(batches):
-            table = held if batch is None else pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            if table is None or not table.num_rows:
-                continue
-            tile = table["tile"].to_numpy()
-            heads = np.flatnonzero(np.diff(tile, prepend=tile[:1] - 1))
-            stops = np.append(heads[1:], len(tile))
-            if batch is not None:  # the last tile may go on in the next batch
-                held, heads, stops = table.slice(int(heads[-1])), heads[:-1], stops[:-1]
+        for table, cuts in whole_groups(batches, "tile"):
             columns = {c: table[c].to_numpy() for c in ("side", "n", "component", "doc")}
             columns["bits"] = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(table.num_rows, -1)
-            found = [compare({k: v[a:b] for k, v in columns.items()}) for a, b in zip(heads, stops, strict=True)]
-            if found:
-                a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-                a, b = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
-                yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
+            found = [compare({k: v[a:b] for k, v in columns.items()}) for a, b in zip(cuts, [*cuts[1:], table.num_rows])]
+            a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+            a, b = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
+            yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
 
     return run
 
 
-def _with_end(batches):
-    yield from batches
-    yield None
-
-
 def similar_documents(docs: DataFrame, n: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
     """Join documents whose sets of word ``n``-grams have a Jaccard similarity of ``similarity`` or more.
 
@@ -296,11 +281,8 @@ def _remaining(shared: DataFrame, sets: DataFrame, joined: DataFrame, similarity
     known = sets.join(joined.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     members = members.join(known.select("set_id", "component"), "set_id")
     open_keys = members.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-    open_keys = open_keys.where("members > 2 AND lo <> hi").select("key", F.ceil(F.col("members") / TILE).cast("int").alias("runs"))
-    placed = members.join(open_keys, "key").selectExpr("key", "set_id", "runs", "cast(pmod(xxhash64(set_id), runs) AS int) AS run")
-    tiled = placed.selectExpr("key", "set_id", "run", "explode(sequence(0, runs - 1)) AS other").selectExpr(
-        "xxhash64(key, least(run, other), greatest(run, other)) AS tile", "set_id", "CASE WHEN run = other THEN 1 WHEN run < other THEN 0 ELSE 2 END AS side"
-    )
-    rows = tiled.join(known.select("set_id", "doc", "n", "bits", "component"), "set_id").drop("set_id")
+    open_keys = open_keys.where("members > 2 AND lo <> hi").select("key")
+    tiled = tiles(members.join(open_keys, "key").select("key", "set_id"), "key", "set_id", TILE)
+    rows = tiled.join(known.select("set_id", "doc", "n", "bits", "component"), "set_id").drop("set_id", "key")
     found = rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(_tiles(similarity, nearest), "a long, b long")
     return stored(found.where("a <> b").distinct(), "ngram_remaining")

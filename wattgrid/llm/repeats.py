@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattgrid.llm.common import slices, stored
+from wattgrid.llm.common import bit_table, in_table, slices, stored
 from wattgrid.llm.words import shingle_hashes, word_hashes
 
 GRAM = 8
@@ -71,10 +71,8 @@ def _suffixes(min_words: int, table):
     """Suffixes whose key may occur again, with the words that follow and, nearest first, precede."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = table.value
         for rows, words, starts, doc, at, keys in _each(batches, min_words):
-            slot = keys >> np.uint64(64 - TABLE_BITS)
-            again = (bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+            again = in_table(table.value, keys)
             doc, at, keys = doc[again], at[again], keys[again]
             if not len(at):
                 continue
@@ -178,15 +176,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Words are runs of visible characters with A-Z in lower case.  Null and short texts have no rows.
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
-    slot = F.shiftrightunsigned("key", 64 - TABLE_BITS)
     again = docs.mapInArrow(_keys(min_words), "key long").groupBy("key").count().where("count > 1")
-    # At most 2**(TABLE_BITS - 6) rows, whatever the corpus.
-    cells = again.groupBy(F.shiftright(slot, 6).alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(key, %d) & 63 AS int))" % (64 - TABLE_BITS))).alias("bits")).toPandas()
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[cells["cell"].to_numpy(dtype=np.int64)] = cells["bits"]
-    shared = spark.sparkContext.broadcast(table.view(np.uint64))
+    table = spark.sparkContext.broadcast(bit_table(again, "key", TABLE_BITS))
 
-    suffixes = stored(docs.mapInArrow(_suffixes(min_words, shared), _SUFFIX), "suffixes")
+    suffixes = stored(docs.mapInArrow(_suffixes(min_words, table), _SUFFIX), "suffixes")
     order = ["key", "right", "left", "doc_id", "pos"]
     ranged = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     found = stored(ranged.mapInArrow(_repeats(min_words), _FOUND), "suffix_repeats")
