@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.llm import ngram_join, packing, ppm, token_files
+from wattgrid.llm import cap_join, captures, decontaminate, ngram_join, packing, ppm, propagation, repeats, token_files
 from wattgrid.session import run_dir
 
 
@@ -20,6 +20,25 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, then find every one of them through the capture index."""
+    pages, path = _table(spark, data_dir, "pages"), run_dir(spark, "captures")
+    captures.write_captures(pages, path)
+    found = captures.lookup(spark, path, pages, payloads=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents into 24 shards of equal row counts, equal texts side by side."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    shards = propagation.balanced_shards(docs.select(F.col("doc_id").alias("id")), propagation.equal_text_links(docs), 24)
+    text = F.coalesce("text", F.lit(""))
+    sized = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sized.join(shards.withColumnRenamed("id", "doc_id"), "doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
 def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token ids and read them back: positions, lengths and checksums."""
     path = run_dir(spark, "token_table")
@@ -41,6 +60,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate vectors among all embeddings, at a cosine of 0.95 or more."""
+    return cap_join.linked_vectors(_table(spark, data_dir, "embeddings"), 0.95)
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark text, whole or with words changed."""
+    return decontaminate.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand in more than one place of the corpus."""
+    return repeats.repeated_passages(_table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, one row per piece."""
     docs = _table(spark, data_dir, "documents")

@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ from wattgrid.llm.common import bit_table, in_table, slices, stored
 from wattgrid.llm.words import shingle_hashes, word_hashes
 
 GRAM = 8
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TABLE_BITS = 26
 #: Up to so many suffixes with one key are compared with each other, not with their neighbours alone.
 WHOLE = 256
@@ -198,3 +200,28 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first_doc_id").alias("first_doc_id"))
         .drop("_stretch")
     )
+
+
+def cut_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Remove the word ranges ``start`` to ``stop`` of ``spans`` from the texts of ``docs``, with the white space after them.
+
+    Documents without a range stay as they are.  One whose words are all removed keeps an empty text.
+    """
+    # A document has at most one range per min_words of its own words.
+    per_doc = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_cuts"))
+    columns = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, cuts in zip(batch.column("text").to_pylist(), batch.column("_cuts").to_pylist(), strict=True):
+                if cuts:
+                    places = [m.start() for m in _WORD.finditer(text)] + [len(text)]
+                    ends = [0, *(places[c["stop"]] for c in cuts)]
+                    starts = [*(places[c["start"]] for c in cuts), len(text)]
+                    text = "".join(text[a:b] for a, b in zip(ends, starts, strict=True))
+                texts.append(text)
+            arrays = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns]
+            yield pa.RecordBatch.from_arrays(arrays, names=columns)
+
+    return docs.join(per_doc, "doc_id", "left").select(*columns, "_cuts").mapInArrow(run, docs.schema)
