@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 CACHED = 600_000
 _AFTER_SPACE = re.compile(r" (?<=\s )")
+_LINES = re.compile(r"\S+\n\S+")
 _BREAK = re.compile(r"(?<=\S)(?= )")
 
 
@@ -25,7 +26,8 @@ class WordCache:
 
     For tokenizers that always split before a space that follows a visible character (byte-level and
     word-end BPE do), a text's ids are those of its pieces between such places, in order.  A piece of
-    letters alone goes straight to the tokenizer's model, others through the whole tokenizer.  Ids come
+    letters, with a mark after it or a line break inside, goes straight to the tokenizer's model, others
+    through the whole tokenizer.  Ids come
     back as little-endian unsigned 32-bit integers.  About ``CACHED`` pieces are remembered.
     """
 
@@ -34,6 +36,7 @@ class WordCache:
         self.known: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
         self.letters = _byte_letters()
         self.marks = {m: self._whole([m])[0] for m in ".,;:!?"}
+        self.line_break = self._whole(["\n"])[0]
         self.lead = self._split(" a")[0][:-1]
         # Whether words of letters reach the model as this class writes them.
         self.direct = self._split(" É a Ωß") == [self.lead + w for w in self._written(["É", "a", "Ωß"])]
@@ -54,7 +57,7 @@ class WordCache:
 
     def _learn(self, prefix: str, pieces: set[str]) -> dict[str, bytes]:
         known, marks = self.known[prefix], self.marks
-        words, marked, rest = [], [], []
+        words, marked, lines, rest = [], [], [], []
         for piece in pieces.difference(known):
             if not self.direct:
                 rest.append(piece)
@@ -62,6 +65,8 @@ class WordCache:
                 words.append(piece)
             elif piece[-1:] in marks and piece[:-1].isalpha():
                 marked.append(piece)
+            elif _LINES.fullmatch(piece):
+                lines.append(piece.partition("\n"))
             else:
                 rest.append(piece)
         known.update(zip(rest, self._whole([prefix + p for p in rest]), strict=True))
@@ -71,6 +76,10 @@ class WordCache:
                 known[word] = array("I", [t.id for t in model.tokenize(lead + spelled)]).tobytes()
         for piece in marked:
             known[piece] = known[piece[:-1]] + marks[piece[-1]]
+        if lines:
+            self._learn(prefix, {a for a, _, _ in lines})
+            after = self._learn("", {b for _, _, b in lines})
+            known.update((a + n + b, known[a] + self.line_break + after[b]) for a, n, b in lines)
         return known
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
