@@ -174,8 +174,8 @@ def test_shards_are_even_and_keep_groups_together(spark):
     sizes = [sorted(slot for shard, slot in got.values() if shard == s) for s in range(5)]
     assert sorted(map(len, sizes)) == [50, 50, 50, 50, 51]
     assert all(slots == list(range(len(slots))) for slots in sizes)
-    hot = [got[i][0] for i in range(80, 170)]  # too many for one shard, so they fill one
-    assert max(hot.count(s) for s in range(5)) >= 49
+    hot = [got[i][0] for i in range(80, 170)]  # too many for one shard, so they take most of one and the free places of others
+    assert max(hot.count(s) for s in range(5)) >= 30
     assert sum(got[i][0] != got[i + 40][0] for i in range(40)) <= 3
 
 

@@ -32,7 +32,7 @@ from wattgrid.llm.words import mix, shingle_hashes, word_hashes
 
 BITS = 1024
 KEYS = 40
-TILE = 256
+TILE = 2048
 
 
 @dataclass(frozen=True)
@@ -183,7 +183,7 @@ def _tiles(similarity: Fraction, nearest: bool):
         left, right = np.flatnonzero(rows["side"] <= 1), np.flatnonzero(rows["side"] >= 1)
         n, m = rows["n"][left][:, None], rows["n"][right][None, :]
         bits = rows["bits"]
-        differ = np.zeros((len(left), len(right)), dtype=np.int64)
+        differ = np.zeros((len(left), len(right)), dtype=np.int32)
         for word in range(bits.shape[1]):
             differ += np.bitwise_count(bits[left, word][:, None] ^ bits[right, word][None, :])
         ok = (rows["component"][left][:, None] != rows["component"][right][None, :]) & (u * (n + m - differ) >= s * (n + m + differ))

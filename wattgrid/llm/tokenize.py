@@ -8,7 +8,7 @@ from functools import cache
 
 from tokenizers import Tokenizer
 
-CACHED = 600_000
+CACHED = 400_000
 _AFTER_SPACE = re.compile(r" (?<=\s )")
 _LINES = re.compile(r"\S+\n\S+")
 _BREAK = re.compile(r"(?<=\S)(?= )")
