@@ -79,7 +79,8 @@ def segment_hours(t: Tables, units: bool = False) -> DataFrame:
 
     ``target`` is null when every reading of the hour is null; ``row_id`` is
     the smallest reading id of the hour.  With ``units`` the number of
-    distinct metering units is added (a second, unit-level shuffle).
+    distinct metering units is added.  Copies of a reading share its segment and
+    hour, so one shuffle on those serves the de-duplication and the sum.
     """
     return t.memo(("segment_hours", units), lambda: _segment_hours(t, units))
 
@@ -87,8 +88,10 @@ def segment_hours(t: Tables, units: bool = False) -> DataFrame:
 def _segment_hours(t: Tables, units: bool) -> DataFrame:
     aggs = [F.sum("target").alias("target"), F.min("row_id").alias("row_id")]
     if units:
-        aggs.append(F.count_distinct("prediction_unit_id").alias("units"))
-    return unique_readings(t).groupBy(B, *SEGMENT, "datetime").agg(*aggs)
+        aggs.append(F.size(F.collect_set("prediction_unit_id")).cast("long").alias("units"))
+    keys = [B, *SEGMENT, "datetime"]
+    readings = t("meter_readings").select(*keys, "row_id", "target", "prediction_unit_id")
+    return readings.repartition(*keys).dropDuplicates([*keys, "row_id"]).groupBy(*keys).agg(*aggs)
 
 
 def block_starts(t: Tables) -> DataFrame:
@@ -97,9 +100,9 @@ def block_starts(t: Tables) -> DataFrame:
 
 
 def _block_starts(t: Tables) -> DataFrame:
-    # From the segment-hour totals, so the readings are scanned only once.
+    # Copies don't change a minimum; each task sends one row per block.
     return (
-        segment_hours(t)
+        t("meter_readings")
         .groupBy(B)
         .agg(F.min("datetime").alias("first_reading"))
         .select(B, "first_reading", day_start(F.col("first_reading")).alias("day_start"))
@@ -178,7 +181,7 @@ def reading_counties(t: Tables) -> DataFrame:
 
 
 def _reading_counties(t: Tables) -> DataFrame:
-    return segment_hours(t).select(B, "county").distinct()
+    return t("meter_readings").select(B, "county").distinct()
 
 
 def client_reports(t: Tables) -> DataFrame:

@@ -19,7 +19,7 @@ CAPACITY_COLUMNS = ["county", "is_business", "product_type", B, "eic_count", "in
 def load_client_capacity_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Ingest client capacity (one row per client and block) into a table partitioned by block."""
     rows = base.client_reports(Tables(spark, data_dir))
-    write_partitioned(rows, path, tie=CLIENT)
+    write_partitioned(rows, path)
     return read_back(spark, path, CAPACITY_COLUMNS)
 
 
@@ -120,13 +120,15 @@ def merge_reports(current: DataFrame | None, reports: DataFrame) -> DataFrame:
     """Merge capacity reports into a roster keyed by client, the latest block winning.
 
     ``current`` is a roster (or None); ``reports`` are client capacity rows of
-    any number of blocks.  Merging the same block twice changes nothing.
+    any number of blocks.  Merging the same block twice changes nothing; where a
+    block comes again with other values, the newer delivery wins.
     """
     incoming = reports.select(
         *CLIENT, "eic_count", "installed_capacity", "date", F.col(B).alias("last_block")
     )
-    rows = incoming if current is None else current.select(*ROSTER_COLUMNS).unionByName(incoming)
-    latest = F.max_by(F.struct("eic_count", "installed_capacity", "date", "last_block"), F.col("last_block"))
+    incoming = incoming.withColumn("_new", F.lit(1))
+    rows = incoming if current is None else current.select(*ROSTER_COLUMNS, F.lit(0).alias("_new")).unionByName(incoming)
+    latest = F.max_by(F.struct("eic_count", "installed_capacity", "date", "last_block"), F.struct("last_block", "_new"))
     return rows.groupBy(*CLIENT).agg(latest.alias("_r")).select(
         *CLIENT, "_r.eic_count", "_r.installed_capacity", "_r.date", "_r.last_block"
     )
@@ -148,9 +150,19 @@ def merge_into_roster(spark: SparkSession, roster_path: str, version: int, repor
 
 
 def upsert_client_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every block's capacity report into a persistent current-roster table."""
-    t = Tables(spark, data_dir)
-    return merge_into_roster(spark, run_dir(spark, "client_roster"), 0, base.client_reports(t))
+    """Merge the capacity reports into a persistent current-roster table, the earlier half of the blocks first."""
+    path = run_dir(spark, "client_roster")
+    for version, reports in enumerate(_deliveries(Tables(spark, data_dir))):
+        roster = merge_into_roster(spark, path, version, reports)
+    return roster
+
+
+def _deliveries(t: Tables) -> list[DataFrame]:
+    """The capacity reports in two deliveries, cut in the middle of their blocks."""
+    reports = base.client_reports(t)
+    first, last = reports.agg(F.min(B), F.max(B)).first()
+    middle = ((first or 0) + (last or 0)) // 2
+    return [reports.where(F.col(B) <= middle), reports.where(F.col(B) > middle)]
 
 
 def history_runs(rows: DataFrame) -> DataFrame:
@@ -185,8 +197,8 @@ def extend_history(history: DataFrame, reports: DataFrame) -> DataFrame:
 
 def client_capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """History table of each client's capacity with validity ranges in blocks."""
-    t = Tables(spark, data_dir)
-    hist = history_runs(base.client_reports(t).select(*CLIENT, B, "eic_count", "installed_capacity"))
     path = run_dir(spark, "client_capacity_history")
-    hist.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    for version, reports in enumerate(_deliveries(Tables(spark, data_dir))):
+        history = history_runs(reports) if version == 0 else extend_history(spark.read.parquet(f"{path}/version={version - 1}"), reports)
+        history.write.mode("overwrite").parquet(f"{path}/version={version}")
+    return spark.read.parquet(f"{path}/version={version}")

@@ -12,7 +12,7 @@ from wattgrid.plans import base
 from wattgrid.sources.schemas import B, CLIENT, SEGMENT
 from wattgrid.session import run_dir
 from wattgrid.sources.sinks import read_back, write_partitioned
-from wattgrid.sources.tables import Tables, quarantined
+from wattgrid.sources.tables import Tables, quarantined, read_table
 
 
 def segment_hourly_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,15 @@ def county_daily_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame
     return daily.withColumn("net_kwh", F.col("production_kwh") - F.col("consumption_kwh"))
 
 
+def county_hourly_net_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumed and produced kWh per block, county and hour, and what the county draws from the grid."""
+    sh = base.segment_hours(Tables(spark, data_dir))
+    sides = {"consumption_kwh": 1, "production_kwh": 0}
+    sums = [F.coalesce(F.sum(F.when(F.col("is_consumption") == v, F.col("target"))), F.lit(0.0)).alias(c) for c, v in sides.items()]
+    hourly = sh.groupBy(B, "county", "datetime").agg(*sums)
+    return hourly.withColumn("net_load_kwh", F.col("consumption_kwh") - F.col("production_kwh"))
+
+
 def county_peak_consumption_hours(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each county's k hours of highest total consumption, ties to the earlier hour."""
     sh = base.segment_hours(Tables(spark, data_dir)).where(F.col("is_consumption") == 1)
@@ -52,7 +61,7 @@ def county_peak_consumption_hours(spark: SparkSession, data_dir: str, k: int = 3
 
 def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metered span of each segment, its present hours and its missing hours."""
-    present = base.unique_readings(Tables(spark, data_dir)).select(*SEGMENT, "datetime").distinct()
+    present = Tables(spark, data_dir)("meter_readings").select(*SEGMENT, "datetime").distinct()
     w = Window.partitionBy(*SEGMENT).orderBy("datetime")
     gaps = present.withColumn(
         "_gap", F.timestamp_diff("HOUR", F.lag("datetime").over(w), F.col("datetime")) - F.lit(1)
@@ -273,8 +282,8 @@ def load_meter_readings_to(spark: SparkSession, data_dir: str, path: str, fmt: s
     Re-sent copies collapse to one row; one row_id with two different rows
     fails the job.  Re-running replaces the table, so it stays the same.
     """
-    rows = Tables(spark, data_dir, fmt)("meter_readings").select(*READING_COLUMNS)
-    write_partitioned(distinct_or_fail(rows, ["row_id"], "row_id"), path, tie=["row_id"])
+    rows = read_table(spark, data_dir, "meter_readings", fmt=fmt, nan_as_null=False, fitting_only=True).select(*READING_COLUMNS)
+    write_partitioned(distinct_or_fail(rows, ["row_id"], "row_id"), path)
     quarantined(spark, data_dir, "meter_readings", fmt).write.mode("overwrite").parquet(f"{path}_quarantine")
     return read_back(spark, path, READING_COLUMNS)
 

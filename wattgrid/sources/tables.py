@@ -75,14 +75,18 @@ def read_table(
     fmt: str = "parquet",
     with_order: bool = False,
     nan_as_null: bool = True,
+    fitting_only: bool = False,
 ) -> DataFrame:
-    """Rows that fit the declared schema, typed and matched by column name."""
+    """All rows, typed and matched by column name; a value that does not fit its type is null.
+
+    Loaders that put aside what does not fit (:func:`quarantined`) ask for the fitting rows only.
+    """
     raw = _scan(spark, data_dir, name, fmt)
     exprs, fits = _typed_exprs(name, fmt, nan_as_null)
     if with_order:
         row = "_metadata.row_index" if fmt == "parquet" else "monotonically_increasing_id()"
         exprs += ["_metadata.file_path AS _src_file", f"{row} AS _src_row"]
-    return raw.where(fits).selectExpr(*exprs)
+    return (raw.where(fits) if fitting_only else raw).selectExpr(*exprs)
 
 
 def quarantined(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
