@@ -93,13 +93,12 @@ class WordCache:
                 head, *tail = text.split(" ")
             heads.append(head)
             tails.append(tail)
-        first, later = set(heads), set().union(*tails)
-        bare, spaced = self._learn("", first), self._learn(" ", later)
+        bare, spaced = self._learn("", set(heads)), self._learn(" ", set().union(*tails))
         out = [bare[h] + b"".join(map(spaced.__getitem__, t)) for h, t in zip(heads, tails, strict=True)]
-        # Frequent pieces are in every batch, so they outlast a full cache.
-        for prefix, used in (("", first), (" ", later)):
-            if len(self.known[prefix]) > CACHED:
-                self.known[prefix] = {p: self.known[prefix][p] for p in used}
+        # Frequent pieces come early, so a full cache gives up the latest ones.
+        for known in self.known.values():
+            for _ in range(len(known) - CACHED):
+                known.popitem()
         return out
 
 
