@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattgrid.functions import weather as wx
 from wattgrid.functions.calendar import day_start
 from wattgrid.operators.spine import distinct_or_fail, first_by_order
-from wattgrid.sources.schemas import B, CLIENT, SEGMENT
-from wattgrid.sources.tables import Tables
+from wattgrid.sources.schemas import B, CLIENT, SCHEMAS, SEGMENT
+from wattgrid.sources.tables import ORDER, Tables
 
 OBSERVED_OUT = [
     "temperature",
@@ -123,6 +124,17 @@ def _station_map(t: Tables) -> DataFrame:
     return distinct_or_fail(cells, ["latitude", "longitude"], "cell")
 
 
+def added_measures(df: DataFrame, name: str, known: list[str]) -> list[str]:
+    """Numeric columns of a delivery that neither the declared schema of ``name`` nor cleaning makes."""
+    listed = {*SCHEMAS[name].names, *known, *ORDER}
+    return [f.name for f in df.schema if isinstance(f.dataType, T.NumericType) and f.name not in listed]
+
+
+def measures_of(df: DataFrame) -> list[str]:
+    """The measures of a cleaned weather table: all columns but its keys and lead time."""
+    return [c for c in df.columns if c not in (B, "datetime", "latitude", "longitude", "hours_ahead")]
+
+
 def clean_observed(t: Tables) -> DataFrame:
     """Observed weather on integer cells, first row per block, hour and cell."""
     return t.memo("clean_observed", lambda: _clean_observed(t))
@@ -145,6 +157,7 @@ def _clean_observed(t: Tables) -> DataFrame:
         "_src_file",
         "_src_row",
         *[derived[c].alias(c) for c in OBSERVED_OUT],
+        *added_measures(w, "weather_observed", OBSERVED_OUT),
     )
     return first_by_order(rows, [B, "datetime", "latitude", "longitude"])
 
@@ -171,6 +184,7 @@ def _clean_forecast(t: Tables) -> DataFrame:
         "_src_row",
         "hours_ahead",
         *[derived[c].alias(c) for c in FORECAST_OUT],
+        *added_measures(w, "weather_forecast", FORECAST_OUT),
     )
     return first_by_order(rows, [B, "datetime", "latitude", "longitude"])
 

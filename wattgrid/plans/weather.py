@@ -110,9 +110,9 @@ def filled_forecast(t: Tables) -> DataFrame:
 
 def _filled_forecast(t: Tables) -> DataFrame:
     spine = weather_spine(t, "forecast")
-    fc = base.clean_forecast(t).select(*CELL_KEYS, *FORECAST_OUT)
-    aligned = spine.join(fc, CELL_KEYS, "left")
-    return nearest_fill(aligned, [B, "latitude", "longitude"], ["datetime"], FORECAST_OUT)
+    fc = base.clean_forecast(t).drop("hours_ahead")
+    aligned = spine.join(fc, CELL_KEYS, "left").select(*fc.columns)
+    return nearest_fill(aligned, [B, "latitude", "longitude"], ["datetime"], base.measures_of(fc))
 
 
 def forecast_nearest_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +137,13 @@ def observed_hourly(t: Tables) -> DataFrame:
 
 
 def _observed_hourly(t: Tables) -> DataFrame:
-    obs = with_county(base.clean_observed(t), t).withColumn("hour", F.hour("datetime"))
-    means = county_means(obs, [B, "county", "hour"], OBSERVED_OUT)
+    clean = base.clean_observed(t)
+    measures = base.measures_of(clean)
+    obs = with_county(clean, t).withColumn("hour", F.hour("datetime"))
+    means = county_means(obs, [B, "county", "hour"], measures)
     spine = base.reading_counties(t).select(B, "county", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     aligned = spine.join(means, [B, "county", "hour"], "left")
-    return fill_from_donor(aligned, "county", RECEIVER_COUNTY, DONOR_COUNTY, [B, "hour"], OBSERVED_OUT)
+    return fill_from_donor(aligned, "county", RECEIVER_COUNTY, DONOR_COUNTY, [B, "hour"], measures)
 
 
 def county_observed_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +157,9 @@ def forecast_hourly(t: Tables) -> DataFrame:
 
 
 def _forecast_hourly(t: Tables) -> DataFrame:
-    fc = with_county(filled_forecast(t), t)
-    means = county_means(fc, [B, "county", "datetime"], FORECAST_OUT)
+    filled = filled_forecast(t)
+    measures = base.measures_of(filled)
+    means = county_means(with_county(filled, t), [B, "county", "datetime"], measures)
     first, last = FORECAST_WINDOW
     starts = base.block_starts(t).select(B, "day_start")
     spine = (
@@ -165,7 +168,7 @@ def _forecast_hourly(t: Tables) -> DataFrame:
         .select(B, "county", F.explode(hour_range(F.col("day_start"), first, last)).alias("datetime"))
     )
     aligned = spine.join(means, [B, "county", "datetime"], "left")
-    return fill_from_donor(aligned, "county", RECEIVER_COUNTY, DONOR_COUNTY, [B, "datetime"], FORECAST_OUT)
+    return fill_from_donor(aligned, "county", RECEIVER_COUNTY, DONOR_COUNTY, [B, "datetime"], measures)
 
 
 def county_forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +217,22 @@ def forecast_county_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_summary(forecast_hourly(t), base.segment_hours(t))
 
 
+def measure_summary(t: Tables) -> DataFrame:
+    """Mean and sample spread of every weather measure per source, block and metered county.
+
+    Weather tables given with columns beyond the declared ones (see
+    :func:`wattgrid.sources.tables.as_delivered`) have those summarized too.
+    """
+
+    def long(hourly: DataFrame, source: str) -> DataFrame:
+        names = [c for c in base.measures_of(hourly) if c not in ("county", "hour")]
+        stats = [F.struct(F.lit(m).alias("measure"), F.avg(m).alias("mean"), F.stddev_samp(m).alias("std")) for m in names]
+        rows = hourly.groupBy(B, "county").agg(F.array(*stats).alias("_s"))
+        return rows.select(F.lit(source).alias("source"), B, "county", F.inline("_s"))
+
+    return long(observed_hourly(t), "observed").unionByName(long(forecast_hourly(t), "forecast"))
+
+
 def donor_cell_replacement(spark: SparkSession, data_dir: str, pairs=tuple(FAULTY_CELLS)) -> DataFrame:
     """Observed weather of faulty cells replaced by their donor cell's values."""
     obs = base.clean_observed(Tables(spark, data_dir)).select(*CELL_KEYS, *OBSERVED_OUT)

@@ -89,6 +89,17 @@ def read_table(
     return (raw.where(fits) if fitting_only else raw).selectExpr(*exprs)
 
 
+def as_delivered(raw: DataFrame) -> DataFrame:
+    """A freshly read file table with all its columns, undeclared ones included.
+
+    NaN becomes null and the source order is added, as jobs that take the first row need it.
+    Pass the result to :meth:`Tables.using`.
+    """
+    doubles = [f.name for f in raw.schema if isinstance(f.dataType, T.DoubleType)]
+    clean = raw.select("*", F.col("_metadata.file_path").alias("_src_file"), F.col("_metadata.row_index").alias("_src_row"))
+    return clean.withColumns({c: F.nanvl(c, F.lit(None).cast("double")) for c in doubles})
+
+
 def quarantined(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Rows that do not fit the declared schema, with their raw values."""
     _, fits = _typed_exprs(name, fmt, nan_as_null=False)
