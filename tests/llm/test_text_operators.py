@@ -85,6 +85,34 @@ def test_repeated_passages_are_cut_once(docs, texts):
     assert left[3] == ["one"] and len(left) == len(texts)
 
 
+def test_every_repeated_passage_is_found(spark):
+    """Overlapping quotes of one source, a notice in hundreds of texts, repeats within a text and one word over and over."""
+    source, notice, around = prose(20, 110), prose(21, 30), prose(22, 30)
+    texts = [source[:90], source, source[50:]]
+    texts += [[*prose(1000 + i, 25), *notice, *prose(2000 + i, 25)] for i in range(300)]
+    texts += [[*around, *notice, *prose(23 + i, 40)] for i in range(2)]
+    texts += [[*prose(30, 55), "between", *prose(30, 55)], ["same"] * 2000, prose(31, 49)]
+    for i in range(40):
+        start = random.Random(i).randrange(60)
+        texts.append([*prose(3000 + i, i), *source[start : start + 50 + i % 9]])
+    first, want = {}, {}
+    for i, w in enumerate(texts):
+        for k in range(len(w) - 49):
+            earliest = first.setdefault(tuple(w[k : k + 50]), (i, k))
+            if earliest == (i, k):
+                continue
+            start, (stop, doc) = next(((s, x) for (d, s), x in want.items() if d == i and x[0] >= k), (k, (k, i)))
+            want[i, start] = (k + 50, min(doc, earliest[0]))
+    assert {d for d, _ in want} >= {1, 2, 304, 305, 306}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string").repartition(3)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # so that equal windows lie in several partitions
+    got = repeats.repeated_passages(docs, 50).collect()
+    spark.conf.unset(coalesce)
+    assert {(r["doc_id"], r["start"]): (r["stop"], r["first_doc_id"]) for r in got} == want
+    assert len(got) == len(want)
+
+
 def test_contaminated_finds_changed_passages(spark):
     item = prose(7, 30)
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]

@@ -1,14 +1,14 @@
 """Repeated passages across documents, by a sparse suffix array over words.
 
-1. Of every ``min_words`` consecutive words, the run of ``GRAM`` words with the smallest hash is an
-   anchor.  Equal passages choose equal anchors, so every passage of ``min_words`` or more that occurs
-   twice holds an anchor that occurs twice.
-2. Only suffixes at anchors whose hash occurs more than once are kept, each with the ``min_words`` words
-   on either side.  A bit table of fixed size says which those are; its false hits cost rows, not results.
-3. The suffixes are sorted over the whole corpus and compared with their neighbours, right and left.
-   In a run of neighbours that share a passage, the earliest place (by document, then position) stays
-   and the others are repeats of it.  A run is reduced as it streams by, so memory holds only its
-   distinct passages; runs cut by the edge of a partition meet again in a second, small pass.
+1. Of every ``min_words`` consecutive words (a window), the run of ``GRAM`` words with the smallest hash is
+   the anchor.  Equal windows have equal anchors, so a window that occurs twice has an anchor that does.
+2. Only suffixes that begin with a window whose anchor occurs more than once are kept.  A bit table of
+   fixed size says which those are; its false hits cost rows, not results.
+3. The suffixes are sorted over the whole corpus by a hash of their first window, then by document and
+   position.  Equal windows stand next to each other however many there are: the first is the earliest
+   place, all others are repeats of it.  A run of equal windows may go on over any number of partitions;
+   the few runs at their edges are settled by a second look at those alone.
+4. Repeated windows that overlap or touch are joined to stretches.
 """
 
 from __future__ import annotations
@@ -18,188 +18,171 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.llm.common import bit_table, in_table, slices, stored
-from wattgrid.llm.words import shingle_hashes, word_hashes
+from wattgrid.llm.words import mix, word_hashes
 
 GRAM = 8
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TABLE_BITS = 26
-#: Up to so many suffixes with one key are compared with each other, not with their neighbours alone.
-WHOLE = 256
-_SUFFIX = "key long, right binary, left binary, doc_id long, pos long"
-_FOUND = "doc_id long, start long, stop long, first_doc_id long, " + _SUFFIX.replace("doc_id long, ", "")
-
-
-def _anchors(grams: np.ndarray, window: int) -> np.ndarray:
-    """Positions of the smallest hash in every run of ``window`` hashes, the first one on ties."""
-    if len(grams) < window:
-        return np.zeros(0, np.int64)
-    place = np.uint64((1 << 24) - 1)
-    low = (grams & ~place) | (np.arange(len(grams), dtype=np.uint64) & place)
+_FOUND = "doc_id long, start int, stop int, first_doc_id long, open_window long"
+_STRETCH = "doc_id long, start long, stop long, first_doc_id long"
+
+
+def _runs(words: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of all runs of ``n`` words, joined from runs of 1, 2, 4 and so on."""
+    if len(words) < n:
+        return np.zeros(0, np.uint64)
+    out, done, part, size = words[:0], 0, words, 1
+    while True:
+        if n & size:
+            out = mix(out[: len(part) - done] * np.uint64(5) + part[done:]) if done else part
+            done += size
+        if done == n:
+            return out
+        part = mix(part[:-size] * np.uint64(5) + part[size:])
+        size *= 2
+
+
+def _smallest(values: np.ndarray, n: int) -> np.ndarray:
+    """The smallest of every ``n`` consecutive values."""
     span = 1
-    while span * 2 <= window:
-        low = np.minimum(low[:-span], low[span:])
+    while span * 2 <= n:
+        values = np.minimum(values[:-span], values[span:])
         span *= 2
-    if span < window:
-        low = np.minimum(low[: len(low) - (window - span)], low[window - span :])
-    at = (low & place).astype(np.int64)
-    return np.unique(at + (np.arange(len(at)) - at + (1 << 23) >> 24 << 24))
+    return np.minimum(values[: len(values) - (n - span)], values[n - span :]) if span < n else values
 
 
 def _each(batches: Iterator[pa.RecordBatch], min_words: int):
-    """Per slice of rows: its documents, words, anchors' positions among the words, their documents and hashes."""
+    """Per slice of rows: its words, where its texts start, the starts of all windows, their texts, anchors and last grams."""
     for batch in batches:
         for rows in slices(batch, "text"):
             words, starts = word_hashes(rows.column("text"))
-            grams, gram_starts = shingle_hashes(words, starts, GRAM)
-            found = [_anchors(grams[a:b], min_words - GRAM + 1) for a, b in zip(gram_starts, gram_starts[1:])]
-            doc = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            at = np.concatenate(found) if found else np.zeros(0, np.int64)
-            yield rows, words, starts, doc, at, grams[gram_starts[doc] + at]
+            if len(words) < min_words:
+                continue
+            text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+            at = np.flatnonzero(text[: len(text) - min_words + 1] == text[min_words - 1 :])
+            grams, others = _runs(words, GRAM), min_words - GRAM
+            yield rows, words, starts, at, text[at], _smallest(grams, others + 1)[at], grams[at + others]
 
 
 def _keys(min_words: int):
+    """Every anchor, once for each of its places or more."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, keys in _each(batches, min_words):
-            yield pa.record_batch({"key": pa.array(keys.view(np.int64))})
+        for *_, text, keys, last in _each(batches, min_words):
+            # A place comes into use with a new anchor, or as a further place of the same one when it enters the window.
+            new = keys == last
+            new[:1] = True
+            new[1:] |= (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
+            yield pa.record_batch({"key": pa.array(keys[new].view(np.int64))})
 
     return run
 
 
 def _suffixes(min_words: int, table):
-    """Suffixes whose key may occur again, with the words that follow and, nearest first, precede."""
+    """The hash of each window whose anchor may occur again, with its place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, starts, doc, at, keys in _each(batches, min_words):
+        for rows, words, starts, at, text, keys, _ in _each(batches, min_words):
             again = in_table(table.value, keys)
-            doc, at, keys = doc[again], at[again], keys[again]
-            if not len(at):
-                continue
-            short = (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1)  # 0 stands for no word
-            step, centre = np.arange(min_words), (starts[doc] + at)[:, None]
-            sides = {}
-            for name, place in (("right", centre + step), ("left", centre - 1 - step)):
-                inside = (place >= starts[doc][:, None]) & (place < starts[doc + 1][:, None])
-                side = np.where(inside, short[np.clip(place, 0, len(short) - 1)], np.uint32(0))
-                ends = np.arange(len(at) + 1, dtype=np.int32) * (4 * min_words)
-                sides[name] = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(side.tobytes())])
-            ids = rows.column("doc_id").take(pa.array(doc))
-            yield pa.record_batch({"key": pa.array(keys.view(np.int64)), **sides, "doc_id": ids, "pos": pa.array(at)})
+            at, text = at[again], text[again]
+            windows = _runs(words, min_words)[at].view(np.int64)
+            start = pa.array((at - starts[text]).astype(np.int32))
+            yield pa.record_batch({"window": pa.array(windows), "doc_id": rows.column("doc_id").take(pa.array(text)), "start": start})
 
     return run
 
 
-def _shared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Length of the common beginning of the rows of two arrays of words."""
-    same = (x == y) & (x != 0)
-    return np.where(same.all(axis=1), same.shape[1], same.argmin(axis=1))
+def _repeats(min_words: int):
+    """All but the first of each run of equal windows, with the document of the first.
 
+    Equal windows that overlap or touch come out as one row.  Runs at the edges of the partition may have
+    begun in an earlier one or go on in a later one.  Their windows come out with ``open_window`` set: all
+    places of the first run, its first place in a row of its own, and the first place of the last run.
+    """
 
-def _repeats(min_words: int):
-    """Compare neighbours of a sorted partition; rows of runs at its edges come out again for a second pass."""
-
-    def settle(run: dict[str, np.ndarray]) -> tuple[np.ndarray, list[tuple]]:
-        """The places that stay, one for each distinct passage, and the spans of the others."""
-        rest, stay, spans = np.lexsort((run["pos"], run["doc_id"])), [], []
-        while len(rest):
-            first, rest = rest[0], rest[1:]
-            stay.append(first)
-            left, right = _shared(run["left"][first], run["left"][rest]), _shared(run["right"][first], run["right"][rest])
-            again = left + right >= min_words
-            at, pos = rest[again], run["pos"][rest[again]]
-            spans.append((run["doc_id"][at], pos - left[again], pos + right[again], np.full(len(at), run["doc_id"][first])))
-            rest = rest[~again]
-        return np.array(stay), spans
-
-    def rows(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        out = {c: batch.column(c).to_numpy() for c in ("key", "doc_id", "pos")}
-        for side in ("left", "right"):
-            out[side] = np.frombuffer(b"".join(batch.column(side).to_pylist()), np.uint32).reshape(-1, min_words)
-        return out
-
-    def output(spans: list[tuple], edge: dict[str, np.ndarray] | None) -> Iterator[pa.RecordBatch]:
-        if spans:
-            doc, start, stop, first = (np.concatenate(x) for x in zip(*spans, strict=True))
-            none = {c: pa.nulls(len(doc), t) for c, t in (("key", pa.int64()), ("right", pa.binary()), ("left", pa.binary()), ("pos", pa.int64()))}
-            yield pa.record_batch({"doc_id": doc, "start": pa.array(start, pa.int64()), "stop": pa.array(stop, pa.int64()), "first_doc_id": first} | none)
-        if edge is not None:
-            n = len(edge["key"])
-            none = {c: pa.nulls(n, pa.int64()) for c in ("start", "stop", "first_doc_id")}
-            sides = {s: pa.array([x.tobytes() for x in edge[s]], pa.binary()) for s in ("right", "left")}
-            yield pa.record_batch({"doc_id": edge["doc_id"], **none, "key": edge["key"], **sides, "pos": edge["pos"]})
+    def output(doc, start, stop, first, window, settled) -> pa.RecordBatch:
+        start, stop = (pa.array(x, pa.int64()).cast(pa.int32()) for x in (start, stop))
+        return pa.RecordBatch.from_arrays([pa.array(doc), start, stop, pa.array(first), pa.array(window, mask=settled)], names=["doc_id", "start", "stop", "first_doc_id", "open_window"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, np.ndarray] | None = None
-        at_edge = True
+        opening = last = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            now, kept = rows(batch), 0
-            if held is not None:
-                kept = len(held["key"])
-                now = {c: np.concatenate([held[c], now[c]]) for c in now}
-            same = now["key"][1:] == now["key"][:-1]
-            heads = np.concatenate([[0], np.flatnonzero(~same) + 1])
-            size = np.diff(heads, append=len(now["key"]))
-            linked = np.repeat(size <= WHOLE, size)[1:] | (_shared(now["left"][1:], now["left"][:-1]) + _shared(now["right"][1:], now["right"][:-1]) >= min_words)
-            linked &= same
-            linked[: max(0, kept - 1)] = True
-            cuts = np.concatenate([[0], np.flatnonzero(~linked) + 1, [len(now["key"])]])
-            found: list[tuple] = []
-            for a, b in zip(cuts, cuts[1:]):
-                if b - a == 1 and not (at_edge or b == cuts[-1]):
-                    continue
-                group = {c: v[a:b] for c, v in now.items()}
-                stay, spans = settle(group)
-                found += spans
-                if b == cuts[-1]:
-                    # The run may go on: keep what stays, and its last suffix to compare the next one with.
-                    last = [] if stay[-1] == b - a - 1 else [b - a - 1]
-                    held = {c: v[np.concatenate([stay[stay != b - a - 1], [b - a - 1]])] for c, v in group.items()} if last or len(stay) else None
-                elif at_edge:
-                    yield from output([], {c: v[stay] for c, v in group.items()})
-                    at_edge = False
-            yield from output(found, None)
-        if held is not None:
-            yield from output([], held)
+            window, doc, start = (batch.column(c).to_numpy().astype(np.int64) for c in ("window", "doc_id", "start"))
+            begins = last is None
+            if begins:
+                opening, last = window[0], (window[0], doc[0], start[0])
+            # The first place of the run that the batch may go on with stands in front.
+            window, doc, start = (np.concatenate([[x], y]) for x, y in zip(last, (window, doc, start), strict=True))
+            head = np.concatenate([[True], window[1:] != window[:-1]])
+            first = np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))
+            last = window[-1], doc[first[-1]], start[first[-1]]
+            out = np.flatnonzero(~head)
+            if not len(out):
+                continue
+            apart = head[out - 1] | (doc[out] != doc[out - 1]) | (start[out] > start[out - 1] + min_words)
+            if begins:
+                apart[:2] = True
+            a, b = out[apart], out[np.append(apart[1:], True)]
+            yield output(doc[a], start[a], start[b] + min_words, doc[first[a]], window[a], window[a] != opening)
+        if last is not None and last[0] != opening:
+            window, doc, start = last
+            yield output([doc], [start], [start + min_words], [doc], np.array([window]), np.array([False]))
 
     return run
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the repeats of each document, sorted by their start, where they overlap or touch."""
+    names = ["doc_id", "start", "stop", "first_doc_id"]
+    held = np.zeros((4, 0), np.int64)
+    for batch in batches:
+        rows = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in names])
+        doc, start, stop, first = np.concatenate([held, rows], axis=1)
+        if not len(doc):
+            continue
+        other = doc[1:] != doc[:-1]
+        base = np.concatenate([[0], np.cumsum(other)]) << 32
+        reach = np.maximum.accumulate(base + stop) - base  # the furthest stop so far in the document
+        heads = np.concatenate([[0], np.flatnonzero(other | (start[1:] > reach[:-1])) + 1])
+        ends = np.append(heads[1:], len(doc)) - 1
+        joined = np.stack([doc[heads], start[heads], reach[ends], np.minimum.reduceat(first, heads)])
+        held = joined[:, -1:]  # the last stretch may go on in the next batch
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in joined[:, :-1]], names=names)
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], names=names)
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Find passages of ``min_words`` or more words that stand in more than one place.
+    """Find all passages of ``min_words`` or more words that stand in more than one place.
 
     ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.  One row per repeated
-    stretch: ``doc_id``, ``start`` and ``stop`` (word positions, ``stop`` excluded) and ``first_doc_id``, an
-    earlier document, or the same one, that keeps the passage.  The earliest place of a passage has no row.
-    Words are runs of visible characters with A-Z in lower case.  Null and short texts have no rows.
+    stretch: ``doc_id``, ``start`` and ``stop`` (word positions, ``stop`` excluded) and ``first_doc_id``, the
+    earliest document, maybe the same one, that holds ``min_words`` of its words in a row.  A stretch has every
+    word of which ``min_words`` in a row stand at an earlier place, by document, then position; so the earliest
+    place of a passage has no row.  Words are runs of visible characters with A-Z in lower case.  Null and
+    short texts have no rows.
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     again = docs.mapInArrow(_keys(min_words), "key long").groupBy("key").count().where("count > 1")
     table = spark.sparkContext.broadcast(bit_table(again, "key", TABLE_BITS))
 
-    suffixes = stored(docs.mapInArrow(_suffixes(min_words, table), _SUFFIX), "suffixes")
-    order = ["key", "right", "left", "doc_id", "pos"]
+    suffixes = stored(docs.mapInArrow(_suffixes(min_words, table), "window long, doc_id long, start int"), "suffixes")
+    order = ["window", "doc_id", "start"]
     ranged = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     found = stored(ranged.mapInArrow(_repeats(min_words), _FOUND), "suffix_repeats")
-    edges = found.where("key IS NOT NULL").select("key", "right", "left", "doc_id", "pos")
-    edges = edges.repartition("key").sortWithinPartitions(*order)
-    spans = found.where("key IS NULL").unionAll(edges.mapInArrow(_repeats(min_words), _FOUND).where("key IS NULL"))
-
-    before = Window.partitionBy("doc_id").orderBy("start", "stop")
-    reach = F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    fresh = F.coalesce((F.col("start") > reach).cast("int"), F.lit(0))
-    return (
-        spans.select("doc_id", "start", "stop", "first_doc_id").distinct()
-        .withColumn("_new", fresh)
-        .withColumn("_stretch", F.sum("_new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", "_stretch")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first_doc_id").alias("first_doc_id"))
-        .drop("_stretch")
-    )
+
+    # At most two windows per partition are open, so their first places fit anywhere.
+    edges = found.where("open_window IS NOT NULL").drop("first_doc_id")
+    firsts = edges.groupBy("open_window").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    settled = edges.join(F.broadcast(firsts), "open_window").where("doc_id <> first.doc_id OR start <> first.start")
+    settled = settled.select("doc_id", "start", "stop", F.col("first.doc_id").alias("first_doc_id"))
+    repeats = found.where("open_window IS NULL").drop("open_window").unionAll(settled)
+    return repeats.repartition("doc_id").sortWithinPartitions("doc_id", "start").mapInArrow(_stretches, _STRETCH)
 
 
 def cut_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
