@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -131,6 +132,24 @@ def test_every_window_with_two_changed_words_meets_a_mask():
             assert any(all(at + m in same for m in mask) for mask in decontaminate.MASKS for at in range(w - mask[-1]))
 
 
+@pytest.mark.parametrize("n", range(5, 13))
+def test_every_similar_short_item_meets_a_mask(n):
+    for changed in itertools.combinations(range(n), n // 5):
+        same = set(range(n)) - set(changed)
+        assert any(all(at + m in same for m in mask) for mask in decontaminate.SHORT_MASKS for at in range(n - mask[-1]))
+
+
+def test_contaminated_finds_changed_short_items(spark):
+    items = {n: prose(400 + n, n) for n in range(4, 13)}
+    docs, want = [], set()
+    for n, item in items.items():
+        for k, changed in enumerate(itertools.combinations(range(n), n // 5)):
+            docs.append((100 * n + k, " ".join([*prose(n, 9), *("other" if i in changed else w for i, w in enumerate(item)), *prose(k, 9)])))
+            want |= {(100 * n + k, n)} if n > 4 else set()
+    tables = (spark.createDataFrame(rows, f"{key} long, text string") for key, rows in (("doc_id", docs), ("item_id", [(n, " ".join(w)) for n, w in items.items()])))
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(*tables).collect()} == want
+
+
 @pytest.mark.parametrize("name", BPE)
 def test_word_cache_equals_the_tokenizer(name, texts):
     rng = random.Random(4)

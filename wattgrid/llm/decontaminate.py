@@ -2,7 +2,8 @@
 
 A seed is a fixed mask over consecutive words: the hash covers the masked words and ignores the
 others.  Of any ``WINDOW`` aligned words with up to two changed, one mask of ``MASKS`` matches at some
-place.  Document seeds pass a bit table of fixed size before they are joined with the benchmark's.
+place.  Shorter items have masks of four words: of any five words with one changed, one of
+``SHORT_MASKS`` matches, and an item of up to 12 words that is similar enough holds five such words.  Document seeds pass a bit table of fixed size before they are joined with the benchmark's.
 Each joined seed proposes an alignment of a document with an item, which is then checked word by word.
 """
 
@@ -20,22 +21,28 @@ from wattgrid.llm.words import mix, word_hashes
 
 #: Positions of the words that each mask looks at.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 5))
+#: The same for items of ``SHORTEST`` words or more, but fewer than ``WINDOW``.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 WINDOW = 13
+SHORTEST = 5
 SIMILARITY = 0.8
 TABLE_BITS = 24
 
 
-def _seeds(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every masked hash with the number of its text and its position there."""
+def _seeds(words: np.ndarray, starts: np.ndarray, items: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every masked hash with the number of its text and its position there; of ``items``, only by the masks for their length."""
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    length = np.diff(starts)[text]
     place = np.arange(len(words)) - starts[text]
     keys, texts, places = [], [], []
-    for number, mask in enumerate(MASKS):
+    for number, mask in enumerate(MASKS + SHORT_MASKS):
         n = max(0, len(words) - mask[-1])
         key = np.full(n, number + 1, dtype=np.uint64)
         for step in mask:
             key = mix(key * np.uint64(3) + words[step : step + n])
         whole = text[:n] == text[mask[-1] : mask[-1] + n]
+        if items:
+            whole &= length[:n] >= WINDOW if mask in MASKS else (length[:n] >= SHORTEST) & (length[:n] < WINDOW)
         keys.append(key[whole])
         texts.append(text[:n][whole])
         places.append(place[:n][whole])
@@ -46,7 +53,7 @@ def _find(column: str, table=None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
-                keys, texts, places = _seeds(*word_hashes(rows.column("text")))
+                keys, texts, places = _seeds(*word_hashes(rows.column("text")), items=table is None)
                 if table is not None:
                     hit = in_table(table.value, keys)
                     keys, texts, places = keys[hit], texts[hit], places[hit]
