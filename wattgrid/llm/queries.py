@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.llm import cap_join, captures, decontaminate, ngram_join, packing, ppm, propagation, repeats, token_files
+from wattgrid.llm import (
+    cap_join, captures, decontaminate, fill_in_middle, ngram_join, packing, personal_data, ppm, propagation, repeats, token_files,
+)
 from wattgrid.session import run_dir
 
 
@@ -79,3 +81,29 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, one row per piece."""
     docs = _table(spark, data_dir, "documents")
     return packing.pack(docs, _tokenizer("byte_bpe_50k.json"), end_id=0, length=1024, with_ids=False)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in all documents: counts and a checksum of the strict finds, and every span."""
+    found = personal_data.personal_data(_table(spark, data_dir, "documents"))
+    strict = F.filter("found", lambda s: s["strict"])
+    kinds = F.array(*(F.lit(k) for k in personal_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ",")
+
+    def count(number: int) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == number)).cast("long")
+
+    counts = [count(i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as fill-in-the-middle training texts, with checksums of the text made and of the one restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    output = F.col("output")
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(output, 256).alias("output_sha256"), F.sha2(fill_in_middle.restored(output, F.col("form")), 256).alias("restored_sha256"),
+    )
