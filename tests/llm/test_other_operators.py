@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wattgrid.llm import cap_join, captures, url_lists
 from wattgrid.llm.components import components
@@ -70,6 +72,50 @@ def test_captures_are_judged_by_the_entries_of_their_time(spark):
     assert len(got) == len(asked)
 
 
+def test_url_entries_equal_a_plain_search(spark):
+    random.seed(9)
+    hosts, folders = ["a.example", "B.a.example", "c.Example"], ["Ads", "ads", "x", "X"]
+
+    def place(most: int) -> str:
+        return "/".join([random.choice(hosts), *random.choices(folders, k=random.randint(0, most))])
+
+    entries = [(place(2), "list", dt.datetime(2024, 1, random.randint(1, 28)), random.random() < 0.6) for _ in range(60)]
+    asked = [(i, f"http://{place(3)}", dt.datetime(2024, 1, random.randint(1, 28))) for i in range(300)]
+
+    def key(pattern: str) -> str:
+        host, slash, path = pattern.partition("/")
+        return host.lower() + slash + path
+
+    def active(pattern: str, time: dt.datetime) -> bool:
+        states = [(when, not listed, listed) for p, _, when, listed in entries if key(p) == pattern and when <= time]
+        return bool(states) and max(states)[2]
+
+    def blocked(url: str, time: dt.datetime) -> bool:
+        whole = key(url.removeprefix("http://"))
+        return any(active(p, time) and (f"{whole}/".startswith(f"{p}/") or ("/" not in p and whole.split("/")[0].endswith(f".{p}"))) for p in {key(e[0]) for e in entries})
+
+    got = url_lists.judge(
+        spark.createDataFrame(asked, "page_id long, url string, fetched_at timestamp_ntz"),
+        spark.createDataFrame(entries, "pattern string, list_name string, changed_at timestamp_ntz, listed boolean"),
+    )
+    assert {r["page_id"]: r["blocked"] for r in got.collect()} == {i: blocked(u, w) for i, u, w in asked}
+
+
+def test_pipeline_keeps_unlabelled_texts_and_all_columns(spark):
+    import corpus_pipeline
+
+    rows = [(i, text, None, -5, "mine") for i, text in enumerate(["One text of words.", "Another of them, quite unlike.", "123", None, ""])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int, _letters string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert [tuple(r) for r in kept.orderBy("doc_id").collect()] == rows[:2]
+    labelled = docs.withColumn("lang", F.lit("en"))
+    kept = corpus_pipeline.known_language(spark, labelled, "")
+    assert [(r["score"], r["_letters"]) for r in kept.collect()] == [(-5, "mine")] * 2
+    # Labels on empty texts teach nothing.
+    empty = docs.withColumn("lang", F.when(F.coalesce("text", F.lit("")) == "", "en"))
+    assert corpus_pipeline.known_language(spark, empty, "").count() == 2
+
+
 def test_pipeline_keeps_clean_documents(spark, data):
     import corpus_pipeline
 

@@ -10,6 +10,7 @@ import zlib
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -203,6 +204,18 @@ def test_language_is_told_from_bytes(spark):
     assert ppm.predict(table, ppm.fit(table.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_long_texts_are_judged_in_pieces(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abc dé\n", k=k)) for k in (0, 1, 2, 3, 4, 5, 900, 1, 1, 2, 50, 0, 3000)]
+    model = ppm.fit(spark.createDataFrame([(i, t, "xy"[i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, lang string"))
+    whole = model.code_lengths(pa.array(texts))
+    for size in (1, 2, 5, 64):
+        monkeypatch.setattr(ppm, "PIECE", size)
+        assert np.allclose(model.code_lengths(pa.array(texts)), whole)
+    single = np.concatenate([model.code_lengths(pa.array([t])) for t in texts])
+    assert np.allclose(single, whole)
+
+
 def test_frozen_costs_are_probabilities(spark):
     table = spark.createDataFrame([(1, "abracadabra abra", "x"), (2, "cadabra", "y")], "doc_id long, text string, lang string")
     model = ppm.fit(table)

@@ -17,9 +17,11 @@ def validity(entries: DataFrame) -> DataFrame:
 
     ``entries`` needs ``pattern`` (a host or a host with the start of a path), ``list_name``, ``changed_at`` and
     ``listed`` (true: added, false: removed).  Repeated statements change nothing.  Of contrary ones at the same
-    time, the removal counts.  Rows with a null in any of these are ignored.
+    time, the removal counts.  Rows with a null in any of these are ignored.  Hosts match in any case, paths in their own.
     """
-    rows = entries.select(F.lower("pattern").alias("pattern"), "list_name", "changed_at", "listed").dropna()
+    host = F.substring_index("pattern", "/", 1)
+    pattern = F.concat(F.lower(host), F.substring(F.col("pattern"), F.length(host) + 1, F.length("pattern")))
+    rows = entries.select(pattern.alias("pattern"), "list_name", "changed_at", "listed").dropna()
     rows = rows.groupBy("pattern", "list_name", "changed_at").agg(F.min("listed").alias("listed"))
     over_time = Window.partitionBy("pattern", "list_name").orderBy("changed_at")
     changes = rows.withColumn("_was", F.lag("listed", 1, False).over(over_time)).where("listed <> _was")
