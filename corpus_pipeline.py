@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.llm import decontaminate, ngram_join, packing, ppm, repeats
-from wattgrid.llm.common import stored
+from wattgrid.llm.common import stored, unused
 
 #: Above so many bits per byte a text is as surprising as random bytes in every known language.
 MOST_BITS = 7.0
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and those that read like no language the labels show."""
-    judged = ppm.predict(docs, ppm.fit(docs))
-    return judged.where((F.col("lang_pred") != ppm.UNKNOWN) & (F.col("bits_per_byte") <= MOST_BITS)).select(*docs.columns)
+    """Drop texts without letters and those that read like no language the labels show; without labels, the former alone."""
+    model = ppm.fit(docs)
+    if not model.languages:
+        return docs.where(ppm.has_letter(F.col("text")))
+    language, score, bits = (unused(name, docs) for name in ("language", "language_score", "language_bits"))
+    judged = ppm.predict(docs, model, (language, score, bits))
+    return judged.where((F.col(language) != ppm.UNKNOWN) & (F.col(bits) <= MOST_BITS)).select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
