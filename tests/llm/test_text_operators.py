@@ -14,8 +14,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from wattgrid.llm import decontaminate, ngram_join, packing, ppm, propagation, repeats, token_files
-from wattgrid.llm.tokenize import WordCache
+from wattgrid.llm import decontaminate, ngram_join, packing, ppm, propagation, repeats, token_files, tokenize
+from wattgrid.llm.tokenize import PieceCache
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "re", "sa", "no", "vi") for b in ("n", "s", "ra", "del", "to", "qui", "ber", "x")]
 BPE = ("word_bpe_49k.json", "byte_bpe_50k.json")
@@ -152,12 +152,20 @@ def test_contaminated_finds_changed_short_items(spark):
 
 
 @pytest.mark.parametrize("name", BPE)
-def test_word_cache_equals_the_tokenizer(name, texts):
+def test_piece_cache_equals_the_tokenizer(name, texts, monkeypatch):
     rng = random.Random(4)
-    odd = ["".join(rng.choice(" \n\ta'séΣ1.!,") for _ in range(rng.randint(0, 30))) for _ in range(2000)]
-    cache = WordCache(tokenizer(name))
-    want = [np.array(cache.tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in [*texts, *odd]]
-    assert cache.encode([*texts, *odd]) == want
+    odd = ["".join(rng.choice(" \n\ta'séΣ1.!,\u00a0\u2003\u3000€Ab\r") for _ in range(rng.randint(0, 30))) for _ in range(6000)]
+    odd += [None, "<|endoftext|> a", "word<|endoftext|>.", "x" * 3000, "\n", " ", ""]
+    cache = PieceCache(tokenizer(name))
+    asked = [*texts, *odd]
+    want = [[*cache.tokenizer.encode(t or "", add_special_tokens=False).ids, 9] for t in asked]
+    for cached, size in ((250_000, 1 << 20), (500, 3000), (250_000, 1)):
+        monkeypatch.setattr(tokenize, "CACHED", cached)
+        monkeypatch.setattr(tokenize, "PIECE_BYTES", size)
+        ids, starts = cache.encode(pa.array(asked, pa.string()), 9)
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == want
+        cache = PieceCache(tokenizer(name))
+    assert [x.tolist() for x in cache.encode(pa.array([], pa.string()), 9)] == [[], [0]]
 
 
 def test_token_table_round_trip(spark, docs, texts, tmp_path):

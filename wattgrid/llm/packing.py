@@ -24,36 +24,35 @@ _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 def _encode(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from wattgrid.llm.tokenize import word_cache
+        from wattgrid.llm.tokenize import piece_cache
 
-        encoder, part, position = word_cache(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, position = piece_cache(tokenizer), TaskContext.get().partitionId(), 0
         # Two bytes hold an id of a vocabulary of up to 65,536.
         kind = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-        end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for rows in slices(batch, "text"):
-                ids = [np.frombuffer(x + end, dtype="<u4").astype(kind) for x in encoder.encode(rows.column("text").to_pylist())]
-                counts = np.array([len(x) for x in ids], dtype=np.int64)
-                ends = np.cumsum(counts)
+                ids, starts = encoder.encode(rows.column("text"), end_id)
+                packed = ids.astype(kind)
+                places = pa.py_buffer((starts * packed.itemsize).astype(np.int32))
                 yield pa.record_batch(
                     {
-                        "part": pa.array(np.full(len(ids), part, np.int32)),
+                        "part": pa.array(np.full(rows.num_rows, part, np.int32)),
                         "doc_id": rows.column("doc_id"),
-                        "part_position": pa.array(position + ends - counts),
-                        "n_tokens": pa.array(counts),
-                        "ids": pa.array([x.tobytes() for x in ids], pa.binary()),
+                        "part_position": pa.array(position + starts[:-1]),
+                        "n_tokens": pa.array(np.diff(starts)),
+                        "ids": pa.Array.from_buffers(pa.binary(), rows.num_rows, [None, places, pa.py_buffer(packed)]),
                     }
                 )
-                position += int(ends[-1])
+                position += len(ids)
 
     return run
 
 
 def _cut(length: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for rows in (part for batch in batches for part in slices(batch, "ids")):
             out: list[tuple] = []
-            for doc, at, n, raw in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "position", "n_tokens", "ids")), strict=True):
+            for doc, at, n, raw in zip(*(rows.column(c).to_pylist() for c in ("doc_id", "position", "n_tokens", "ids")), strict=True):
                 ids = np.frombuffer(raw, dtype="<u2" if len(raw) == 2 * n else "<u4").astype("<u4")
                 start = 0
                 while start < n:

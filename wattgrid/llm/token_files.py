@@ -27,28 +27,23 @@ _SCHEMA = "part int, doc_id long, part_position long, n_tokens long, ids array<i
 
 
 def _encode(tokenizer: str, end_id: int):
-    end = np.array([end_id], dtype="<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from wattgrid.llm.tokenize import word_cache
+        from wattgrid.llm.tokenize import piece_cache
 
-        encoder, part, position = word_cache(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, position = piece_cache(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch, "text"):
-                ids = [x + end for x in encoder.encode(rows.column("text").to_pylist())]
-                counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-                ends = np.cumsum(counts)
-                flat = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
+                ids, starts = encoder.encode(rows.column("text"), end_id)
                 yield pa.record_batch(
                     {
-                        "part": pa.array(np.full(len(ids), part, np.int32)),
+                        "part": pa.array(np.full(rows.num_rows, part, np.int32)),
                         "doc_id": rows.column("doc_id"),
-                        "part_position": pa.array(position + ends - counts),
-                        "n_tokens": pa.array(counts),
-                        "ids": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), flat),
+                        "part_position": pa.array(position + starts[:-1]),
+                        "n_tokens": pa.array(np.diff(starts)),
+                        "ids": pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.view(np.int32))),
                     }
                 )
-                position += int(ends[-1])
+                position += len(ids)
 
     return run
 

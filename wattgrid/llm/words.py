@@ -40,6 +40,15 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes between each start and stop."""
+    powers, inverses = _powers_to(len(data))
+    sums = (data + np.uint64(1)) * powers[: len(data)]
+    np.cumsum(sums, out=sums)
+    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    return mix((sums[stops - 1] - before) * inverses[starts])
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and where each text's words start (one entry more than texts).
 
