@@ -92,6 +92,7 @@ def _writer(path: str, date: str):
             store.open_output_stream(f"{folder}/{name}.idx", compression=None) as directory,
         ):
             lines: list[str] = []
+            revisit, refers_to = None, None
 
             def close_block() -> None:
                 block, at = _member("\n".join(lines).encode()), index.tell()
@@ -102,9 +103,12 @@ def _writer(path: str, date: str):
             for batch in batches:
                 for rows in slices(batch, "html"):
                     for row in rows.to_pylist():
+                        if row["refers_to"] is not None:
+                            revisit, refers_to = row["page_id"], row["refers_to"]
+                            continue
                         payload = (row["html"] or "").encode()
                         digest = hashlib.sha256(payload).hexdigest()
-                        record = _member(_record(row["page_id"], row["url"], payload, digest, row["refers_to"], date))
+                        record = _member(_record(row["page_id"], row["url"], payload, digest, refers_to if row["page_id"] == revisit else None, date))
                         first_key = row["key"] if first_key is None else first_key
                         lines.append(f"{row['key']} {row['page_id']} {archive.tell()} {len(record)}")
                         archive.write(record)
@@ -126,13 +130,14 @@ def write_captures(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     equal payloads of ``LEAST_SHARED`` bytes or more, that with the smallest ``page_id`` keeps the payload and the
     others refer to it.
     """
-    pages = pages.select("page_id", "url", "html")
-    marks = pages.where(F.octet_length("html") >= LEAST_SHARED).select("page_id", F.sha2("html", 256).alias("digest"))
+    pages = pages.select(url_key(F.col("url")).alias("key"), "page_id", "url", "html")
+    marks = pages.where(F.octet_length("html") >= LEAST_SHARED).select("key", "page_id", F.sha2("html", 256).alias("digest"))
     shared = marks.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = marks.join(shared, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
-    rows = pages.join(revisits, "page_id", "left").withColumn("key", url_key(F.col("url")))
+    revisits = marks.join(shared, "digest").where("page_id <> refers_to").select("key", "page_id", "refers_to")
+    # Marks of revisits travel as small rows that sort just before their page, so that the payloads are shuffled once.
+    rows = pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits, allowMissingColumns=True)
     # Sorted as UTF-8 bytes, the order in which keys are searched.
-    ordered = rows.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+    ordered = rows.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id", F.desc_nulls_last("refers_to"))
     ordered.mapInArrow(_writer(path, date), _PARTS).write.parquet(f"{path}/parts")
 
 
