@@ -131,8 +131,8 @@ def added_measures(df: DataFrame, name: str, known: list[str]) -> list[str]:
 
 
 def measures_of(df: DataFrame) -> list[str]:
-    """The measures of a cleaned weather table: all columns but its keys and lead time."""
-    return [c for c in df.columns if c not in (B, "datetime", "latitude", "longitude", "hours_ahead")]
+    """The measures of a cleaned weather table: all columns but its keys, lead time and source order."""
+    return [c for c in df.columns if c not in (B, "datetime", "latitude", "longitude", "hours_ahead", *ORDER)]
 
 
 def clean_observed(t: Tables) -> DataFrame:
@@ -168,6 +168,11 @@ def clean_forecast(t: Tables) -> DataFrame:
 
 
 def _clean_forecast(t: Tables) -> DataFrame:
+    return first_by_order(forecast_rows(t), [B, "datetime", "latitude", "longitude"])
+
+
+def forecast_rows(t: Tables) -> DataFrame:
+    """All delivered forecast rows on integer cells with their derived measures and source order, repeats included."""
     w = t("weather_forecast", with_order=True)
     wind = wx.wind_from_components(F.col("u_wind_component_10m"), F.col("v_wind_component_10m"))
     derived = {
@@ -175,7 +180,7 @@ def _clean_forecast(t: Tables) -> DataFrame:
         **wind,
         "rain": wx.forecast_rain(F.col("total_precipitation"), F.col("snowfall")),
     }
-    rows = w.select(
+    return w.select(
         B,
         F.col("forecast_datetime").alias("datetime"),
         wx.quantize(F.col("latitude")).alias("latitude"),
@@ -186,7 +191,6 @@ def _clean_forecast(t: Tables) -> DataFrame:
         *[derived[c].alias(c) for c in FORECAST_OUT],
         *added_measures(w, "weather_forecast", FORECAST_OUT),
     )
-    return first_by_order(rows, [B, "datetime", "latitude", "longitude"])
 
 
 def reading_counties(t: Tables) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattgrid.functions import weather as wx
-from wattgrid.operators.impute import fill_from_donor, nearest_fill, replace_from_donor_cells
+from wattgrid.operators.impute import fill_from_donor, filled_hours, replace_from_donor_cells
 from wattgrid.operators.spine import block_cell_hours, first_by_order, hour_range
 from wattgrid.plans import base
 from wattgrid.plans.base import FORECAST_OUT, OBSERVED_OUT
@@ -109,10 +109,9 @@ def filled_forecast(t: Tables) -> DataFrame:
 
 
 def _filled_forecast(t: Tables) -> DataFrame:
-    spine = weather_spine(t, "forecast")
-    fc = base.clean_forecast(t).drop("hours_ahead")
-    aligned = spine.join(fc, CELL_KEYS, "left").select(*fc.columns)
-    return nearest_fill(aligned, [B, "latitude", "longitude"], ["datetime"], base.measures_of(fc))
+    rows = base.forecast_rows(t)
+    series = block_cell_hours(base.block_starts(t), base.station_map(t), 0, 0).withColumnRenamed("datetime", "day_start")
+    return filled_hours(rows, series, [B, "latitude", "longitude"], FORECAST_WINDOW, base.measures_of(rows))
 
 
 def forecast_nearest_fill(spark: SparkSession, data_dir: str) -> DataFrame:
