@@ -87,8 +87,10 @@ def test_repeated_passages_are_cut_once(docs, texts):
     assert left[3] == ["one"] and len(left) == len(texts)
 
 
-def test_every_repeated_passage_is_found(spark):
+@pytest.mark.parametrize("places", [1, 100, 10_000])
+def test_every_repeated_passage_is_found(spark, monkeypatch, places):
     """Overlapping quotes of one source, a notice in hundreds of texts, repeats within a text and one word over and over."""
+    monkeypatch.setattr(repeats, "PLACES", places)
     source, notice, around = prose(20, 110), prose(21, 30), prose(22, 30)
     texts = [source[:90], source, source[50:]]
     texts += [[*prose(1000 + i, 25), *notice, *prose(2000 + i, 25)] for i in range(300)]

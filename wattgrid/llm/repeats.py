@@ -1,14 +1,15 @@
 """Repeated passages across documents, by a sparse suffix array over words.
 
 1. Of every ``min_words`` consecutive words (a window), the run of ``GRAM`` words with the smallest hash is
-   the anchor.  Equal windows have equal anchors, so a window that occurs twice has an anchor that does.
-2. Only suffixes that begin with a window whose anchor occurs more than once are kept.  A bit table of
-   fixed size says which those are; its false hits cost rows, not results.
-3. The suffixes are sorted over the whole corpus by a hash of their first window, then by document and
-   position.  Equal windows stand next to each other however many there are: the first is the earliest
-   place, all others are repeats of it.  A run of equal windows may go on over any number of partitions;
-   the few runs at their edges are settled by a second look at those alone.
-4. Repeated windows that overlap or touch are joined to stretches.
+   the anchor.  Equal windows have equal anchors at equal distances, so a window that occurs twice has an anchor that does.
+2. Only suffixes that begin at an anchor are kept, about one in twenty words, each with the words around it.
+   Anchors that occur once are left out by a bit table of fixed size; its false hits cost rows, not results.
+3. The suffixes are sorted.  Neighbours are compared word by word, to the right in this order and to the left in the order of
+   the words before the anchor.  Two places hold the same window if they agree far enough on both sides.
+4. An anchor with more than ``PLACES`` places would load one task.  Its windows are sorted over the whole corpus by
+   their hash instead, and equal windows may go on over any number of partitions; the few runs at the edges are
+   settled by a second look at those alone.
+5. Repeated windows that overlap or touch are joined to stretches.
 """
 
 from __future__ import annotations
@@ -21,12 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgrid.llm.common import bit_table, in_table, slices, stored
+from wattgrid.llm.common import bit_table, in_table, slices, stored, whole_groups
 from wattgrid.llm.words import mix, word_hashes
 
 GRAM = 8
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TABLE_BITS = 26
+#: Suffixes with one anchor that a task may hold at once.
+PLACES = 1000
+_PLACE = "key long, doc_id long, anchor int, first_start int, last_start int, before binary, after binary"
+_REPEAT = "doc_id long, start int, stop int, first_doc_id long"
 _FOUND = "doc_id long, start int, stop int, first_doc_id long, open_window long"
 _STRETCH = "doc_id long, start long, stop long, first_doc_id long"
 
@@ -47,16 +52,20 @@ def _runs(words: np.ndarray, n: int) -> np.ndarray:
 
 
 def _smallest(values: np.ndarray, n: int) -> np.ndarray:
-    """The smallest of every ``n`` consecutive values."""
-    span = 1
+    """Where the smallest of every ``n`` consecutive values stands, the leftmost of equal ones."""
+
+    def smaller(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.where(values[b] < values[a], b, a)
+
+    at, span = np.arange(len(values)), 1
     while span * 2 <= n:
-        values = np.minimum(values[:-span], values[span:])
+        at = smaller(at[:-span], at[span:])
         span *= 2
-    return np.minimum(values[: len(values) - (n - span)], values[n - span :]) if span < n else values
+    return smaller(at[: len(at) - (n - span)], at[n - span :]) if span < n else at
 
 
 def _each(batches: Iterator[pa.RecordBatch], min_words: int):
-    """Per slice of rows: its words, where its texts start, the starts of all windows, their texts, anchors and last grams."""
+    """Per slice of rows: its words, where its texts start, and of all windows the start, text, place of the anchor and its hash."""
     for batch in batches:
         for rows in slices(batch, "text"):
             words, starts = word_hashes(rows.column("text"))
@@ -64,31 +73,110 @@ def _each(batches: Iterator[pa.RecordBatch], min_words: int):
                 continue
             text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
             at = np.flatnonzero(text[: len(text) - min_words + 1] == text[min_words - 1 :])
-            grams, others = _runs(words, GRAM), min_words - GRAM
-            yield rows, words, starts, at, text[at], _smallest(grams, others + 1)[at], grams[at + others]
+            grams = _runs(words, GRAM)
+            anchors = _smallest(grams, min_words - GRAM + 1)[at]
+            yield rows, words, starts, at, text[at], anchors, grams[anchors]
+
+
+def _heads(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
 
 
 def _keys(min_words: int):
-    """Every anchor, once for each of its places or more."""
+    """Every anchor, once for each of its places."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, anchors, keys in _each(batches, min_words):
+            yield pa.record_batch({"key": pa.array(keys[_heads(anchors)].view(np.int64))})
+
+    return run
+
+
+def _places(min_words: int, again, many):
+    """The suffixes at anchors that may occur again, but not too often for one task, with the words that their windows can reach."""
+    side = min_words - GRAM
+
+    def around(words: np.ndarray, places: np.ndarray) -> pa.Array:
+        offsets = pa.py_buffer(np.arange(len(places) + 1, dtype=np.int32) * np.int32(4 * side))
+        return pa.Array.from_buffers(pa.binary(), len(places), [None, offsets, pa.py_buffer(np.ascontiguousarray(words[places]))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps, edge = np.arange(side), np.zeros(side, np.uint32)
+        for rows, words, starts, at, text, anchors, keys in _each(batches, min_words):
+            heads = _heads(anchors)
+            ends = np.append(heads[1:], len(at)) - 1
+            kept = np.flatnonzero(in_table(again.value, keys[heads]) & ~in_table(many.value, keys[heads]))
+            short = np.concatenate([edge, words.astype(np.uint32), edge])
+            for i in range(0, len(kept), 10_000):
+                first, last = heads[kept[i : i + 10_000]], ends[kept[i : i + 10_000]]
+                anchor, begin = anchors[first], starts[text[first]]
+                places = [pa.array((x - begin).astype(np.int32)) for x in (anchor, at[first], at[last])]
+                before = around(short, (anchor + side - 1)[:, None] - steps)
+                after = around(short, (anchor + side + GRAM)[:, None] + steps)
+                yield pa.record_batch([pa.array(keys[first].view(np.int64)), rows.column("doc_id").take(pa.array(text[first])), *places, before, after], names=["key", "doc_id", "anchor", "first_start", "last_start", "before", "after"])
+
+    return run
+
+
+def _agreeing(words: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """How many leading words each row but the first shares with the row above; -1 in another group."""
+    same = words[1:] == words[:-1]
+    return np.where(group[1:] != group[:-1], -1, np.where(same.all(axis=1), words.shape[1], same.argmin(axis=1)))
+
+
+def _extended(min_words: int):
+    """Per suffix, the words of all its windows that an earlier place holds, with the first such document.
+
+    The suffixes come sorted by anchor, then by the words after it.  Rows that agree in ``k`` words stand
+    together in that order, so each row's run follows from comparing neighbours; likewise for the words before.
+    """
+    side = min_words - GRAM
+
+    def matrix(column: pa.ChunkedArray) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, side)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, text, keys, last in _each(batches, min_words):
-            # A place comes into use with a new anchor, or as a further place of the same one when it enters the window.
-            new = keys == last
-            new[:1] = True
-            new[1:] |= (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
-            yield pa.record_batch({"key": pa.array(keys[new].view(np.int64))})
+        for table, cuts in whole_groups(batches, "key"):
+            sizes = np.diff(np.append(cuts, table.num_rows))
+            table = table.filter(pa.array(np.repeat(sizes > 1, sizes)))
+            n = table.num_rows
+            if not n:
+                continue
+            group = np.repeat(np.arange(len(sizes)), sizes * (sizes > 1))
+            doc, anchor, first_start, last_start = (table[c].to_numpy().astype(np.int64) for c in ("doc_id", "anchor", "first_start", "last_start"))
+            before = matrix(table["before"])
+            order = np.lexsort((before.view(f"S{4 * side}").ravel(), group))
+            left, right = _agreeing(before[order], group[order]), _agreeing(matrix(table["after"]), group)
+            by_place = np.lexsort((anchor, doc))
+            start, stop, first_doc = np.zeros(n, np.int64), np.zeros(n, np.int64), doc.copy()
+            for ahead in range(side + 1):  # words of the window before the anchor
+                begin = anchor - ahead
+                rows = by_place[((first_start <= begin) & (begin <= last_start))[by_place]]
+                same_left = np.empty(n, np.int64)
+                same_left[order] = np.append(0, np.cumsum(left < ahead))
+                same_right = np.append(0, np.cumsum(right < side - ahead))
+                _, earliest, number = np.unique(same_right[rows] * n + same_left[rows], return_index=True, return_inverse=True)
+                source = rows[earliest][number]
+                rows, source = rows[rows != source], source[rows != source]
+                # All windows of a suffix hold its anchor, so together they are one stretch.
+                stop[rows] = np.where(stop[rows] == 0, begin[rows] + min_words, stop[rows])
+                start[rows] = begin[rows]
+                first_doc[rows] = np.minimum(first_doc[rows], doc[source])
+            found = stop > 0
+            start, stop = (pa.array(x[found].astype(np.int32)) for x in (start, stop))
+            yield pa.record_batch([pa.array(doc[found]), start, stop, pa.array(first_doc[found])], names=["doc_id", "start", "stop", "first_doc_id"])
 
     return run
 
 
-def _suffixes(min_words: int, table):
-    """The hash of each window whose anchor may occur again, with its place."""
+def _windows(min_words: int, many):
+    """The hash of each window whose anchor has many places, with its own place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, starts, at, text, keys, _ in _each(batches, min_words):
-            again = in_table(table.value, keys)
-            at, text = at[again], text[again]
+        for rows, words, starts, at, text, _, keys in _each(batches, min_words):
+            kept = in_table(many.value, keys)
+            at, text = at[kept], text[kept]
             windows = _runs(words, min_words)[at].view(np.int64)
             start = pa.array((at - starts[text]).astype(np.int32))
             yield pa.record_batch({"window": pa.array(windows), "doc_id": rows.column("doc_id").take(pa.array(text)), "start": start})
@@ -165,24 +253,36 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     earliest document, maybe the same one, that holds ``min_words`` of its words in a row.  A stretch has every
     word of which ``min_words`` in a row stand at an earlier place, by document, then position; so the earliest
     place of a passage has no row.  Words are runs of visible characters with A-Z in lower case.  Null and
-    short texts have no rows.
+    short texts have no rows.  ``min_words`` must be over ``GRAM``.
     """
+    if min_words <= GRAM:
+        raise ValueError(f"min_words must be over {GRAM}")
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
-    again = docs.mapInArrow(_keys(min_words), "key long").groupBy("key").count().where("count > 1")
-    table = spark.sparkContext.broadcast(bit_table(again, "key", TABLE_BITS))
+    anchors = stored(docs.mapInArrow(_keys(min_words), "key long").groupBy("key").count().where("count > 1"), "anchors")
+    again = spark.sparkContext.broadcast(bit_table(anchors, "key", TABLE_BITS))
+    many = bit_table(anchors.where(F.col("count") > PLACES), "key", TABLE_BITS)
+    any_has_many, many = many.any(), spark.sparkContext.broadcast(many)
+
+    suffixes = docs.mapInArrow(_places(min_words, again, many), _PLACE).repartition("key").sortWithinPartitions("key", "after")
+    repeats = suffixes.mapInArrow(_extended(min_words), _REPEAT)
+    if any_has_many:
+        repeats = repeats.unionAll(_equal_windows(docs, min_words, many))
+    return repeats.repartition("doc_id").sortWithinPartitions("doc_id", "start").mapInArrow(_stretches, _STRETCH)
+
 
-    suffixes = stored(docs.mapInArrow(_suffixes(min_words, table), "window long, doc_id long, start int"), "suffixes")
+def _equal_windows(docs: DataFrame, min_words: int, many) -> DataFrame:
+    """Repeated windows whose anchors have many places."""
+    windows = stored(docs.mapInArrow(_windows(min_words, many), "window long, doc_id long, start int"), "windows")
     order = ["window", "doc_id", "start"]
-    ranged = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(ranged.mapInArrow(_repeats(min_words), _FOUND), "suffix_repeats")
+    ranged = windows.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = stored(ranged.mapInArrow(_repeats(min_words), _FOUND), "window_repeats")
 
     # At most two windows per partition are open, so their first places fit anywhere.
     edges = found.where("open_window IS NOT NULL").drop("first_doc_id")
     firsts = edges.groupBy("open_window").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     settled = edges.join(F.broadcast(firsts), "open_window").where("doc_id <> first.doc_id OR start <> first.start")
     settled = settled.select("doc_id", "start", "stop", F.col("first.doc_id").alias("first_doc_id"))
-    repeats = found.where("open_window IS NULL").drop("open_window").unionAll(settled)
-    return repeats.repartition("doc_id").sortWithinPartitions("doc_id", "start").mapInArrow(_stretches, _STRETCH)
+    return found.where("open_window IS NULL").drop("open_window").unionAll(settled)
 
 
 def cut_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
