@@ -127,6 +127,13 @@ def test_contaminated_finds_changed_passages(spark):
     assert next((r["start"], r["stop"], r["matching"]) for r in got if r["doc_id"] == 1) == (50, 80, 30)
 
 
+def test_one_word_over_and_over_has_one_row_per_pair(spark):
+    docs = spark.createDataFrame([(1, "same " * 8000), (2, "same " * 12), (3, "other " * 50)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "same " * 20), (2, "same " * 9)], "item_id long, text string")
+    got = {tuple(r) for r in decontaminate.contaminated(docs, items).collect()}
+    assert got == {(1, 1, 0, 8000, 20), (1, 2, 0, 8000, 9), (2, 2, 0, 12, 9)}
+
+
 def test_every_window_with_two_changed_words_meets_a_mask():
     w = decontaminate.WINDOW
     for a in range(w):

@@ -69,15 +69,18 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs, doc_starts = word_hashes(rows.column("text"))
             items, item_starts = word_hashes(rows.column("item_text"))
             out = []
-            for i, shift in enumerate(rows.column("shift").to_pylist()):
+            for i, shifts in enumerate(rows.column("shifts").to_pylist()):
                 doc, item = docs[doc_starts[i] : doc_starts[i + 1]], items[item_starts[i] : item_starts[i + 1]]
-                first, last = max(0, -shift), min(len(item), len(doc) - shift)
-                same = np.concatenate([[0], np.cumsum(item[first:last] == doc[first + shift : last + shift])])
                 window = min(WINDOW, len(item))
-                alike = np.flatnonzero(same[window:] - same[:-window] >= SIMILARITY * window - 1e-9) if last - first >= window else []
-                if len(alike):
-                    a, b = int(alike[0]), int(alike[-1]) + window
-                    out.append((i, first + a + shift, first + b + shift, int(same[b] - same[a])))
+                for shift in shifts:
+                    first, last = max(0, -shift), min(len(item), len(doc) - shift)
+                    if last - first < window:
+                        continue
+                    same = np.concatenate([[0], np.cumsum(item[first:last] == doc[first + shift : last + shift])])
+                    alike = np.flatnonzero(same[window:] - same[:-window] >= SIMILARITY * window - 1e-9)
+                    if len(alike):
+                        a, b = int(alike[0]), int(alike[-1]) + window
+                        out.append((i, first + a + shift, first + b + shift, int(same[b] - same[a])))
             at, start, stop, matching = zip(*out, strict=True) if out else ([], [], [], [])
             found = rows.select(["doc_id", "item_id"]).take(pa.array(at, pa.int64()))
             numbers = [pa.array(x, pa.int64()) for x in (start, stop, matching)]
@@ -101,9 +104,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     aligned = hits.join(seeds.select("key", "item_id", F.col("pos").alias("item_pos")), "key").select(
         "doc_id", "item_id", (F.col("pos") - F.col("item_pos")).alias("shift")
     )
-    aligned = stored(aligned.distinct(), "benchmark_alignments")
+    # A pair has no more alignments than both texts have words, and its texts are joined once for all of them.
+    aligned = stored(aligned.groupBy("doc_id", "item_id").agg(F.collect_set("shift").alias("shifts")), "benchmark_alignments")
     texts = aligned.join(items.withColumnRenamed("text", "item_text"), "item_id").join(docs, "doc_id")
-    found = texts.select("doc_id", "item_id", "shift", "text", "item_text").mapInArrow(
+    found = texts.select("doc_id", "item_id", "shifts", "text", "item_text").mapInArrow(
         _overlap, "doc_id long, item_id long, start long, stop long, matching long"
     )
     return found.groupBy("doc_id", "item_id").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.max("matching").alias("matching"))
