@@ -43,6 +43,19 @@ def test_csv_lines_that_do_not_fit_fail(spark, tmp_path, line):
         read_delivery(spark, path, "fuel_prices").collect()
 
 
+def test_csv_files_of_one_table_may_order_columns_differently(spark, tmp_path):
+    folder = tmp_path / "map + 100 %20.csv"
+    folder.mkdir()
+    for i, columns in enumerate(["county,county_name,latitude,longitude", "longitude,latitude,county_name,county", "county,county_name,latitude,longitude"]):
+        cell = {"county": i, "county_name": f"name {i}", "latitude": 57.5 + i, "longitude": 22.5}
+        write(folder / f"part {i}.csv", columns, ",".join(str(cell[c]) for c in columns.split(",")))
+    got = read_delivery(spark, str(folder), "station_county_map").collect()
+    assert {(r.county, r.county_name, r.latitude, r.longitude) for r in got} == {(i, f"name {i}", 57.5 + i, 22.5) for i in range(3)}
+    write(folder / "short.csv", "county,latitude,longitude", "1,57.5,22.5")
+    with pytest.raises(Exception, match="county_name"):
+        read_delivery(spark, str(folder), "station_county_map").collect()
+
+
 def test_added_measure_changes_no_other(spark):
     folder = data_dir("odd")
     names = ("weather_observed", "weather_forecast")

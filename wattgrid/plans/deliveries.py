@@ -21,12 +21,21 @@ TIMES = {
 }
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, in one list per distinct header line."""
+    # All lines of a file's first block are read by one task, in order.
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select("value", "_metadata.file_path")
+    headers = lines.groupBy("file_path").agg(F.first("value").alias("header"))
+    plain = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    return [r["files"] for r in headers.groupBy("header").agg(F.collect_list(plain).alias("files")).collect()]
+
+
 def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
     """All rows of a CSV file, or of a folder of them, with the declared types of table ``name``.
 
-    Columns are matched by header name.  An empty field is null, a quoted empty one is empty text.
-    A line with too few or too many fields, a file whose header differs from the others' and a value
-    that does not fit its type fail the job, so no line is lost unseen.
+    Columns are matched by header name, in any order, which may differ between files.  An empty field is
+    null, a quoted empty one is empty text.  A line with too few or too many fields, a file that lacks a
+    column and a value that does not fit its type fail the job, so no line is lost unseen.
     """
     schema = SCHEMAS[name]
     # Only text can hold line breaks; files of numbers stay splittable.
@@ -34,7 +43,7 @@ def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
     options = {"header": True, "mode": "FAILFAST", "enforceSchema": False, "escape": '"', "multiLine": texts}
     # Spark reads a missing field as the null value, so one that differs from "" keeps empty text apart.
     options |= {"nullValue": "\0", "emptyValue": ""}
-    lines = spark.read.options(**options).csv(path)
+    groups = _files_by_header(spark, path)
 
     def typed(f: T.StructField):
         value = F.col(f.name)
@@ -42,7 +51,8 @@ def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
         wrong = F.raise_error(F.concat(F.lit(f"{name}.{f.name} does not fit {f.dataType.simpleString()}: "), value))
         return F.when(value.isNotNull() & fit.isNull(), wrong.cast(f.dataType)).otherwise(fit).alias(f.name)
 
-    return lines.select(*map(typed, schema))
+    parts = [spark.read.options(**options).csv(files) for files in (groups if len(groups) > 1 else [path])]
+    return reduce(DataFrame.unionAll, [lines.select(*map(typed, schema)) for lines in parts])
 
 
 def control_totals(table: DataFrame, name: str) -> DataFrame:
