@@ -6,9 +6,8 @@
    Anchors that occur once are left out by a bit table of fixed size; its false hits cost rows, not results.
 3. The suffixes are sorted.  Neighbours are compared word by word, to the right in this order and to the left in the order of
    the words before the anchor.  Two places hold the same window if they agree far enough on both sides.
-4. An anchor with more than ``PLACES`` places would load one task.  Its windows are sorted over the whole corpus by
-   their hash instead, and equal windows may go on over any number of partitions; the few runs at the edges are
-   settled by a second look at those alone.
+4. An anchor with more than ``PLACES`` places would load one task.  Its places are grouped by all their windows first, so
+   copies count once; the windows of what is left are grouped by their hash.  Both are aggregates, combined before the shuffle.
 5. Repeated windows that overlap or touch are joined to stretches.
 """
 
@@ -32,7 +31,6 @@ TABLE_BITS = 26
 PLACES = 1000
 _PLACE = "key long, doc_id long, anchor int, first_start int, last_start int, before binary, after binary"
 _REPEAT = "doc_id long, start int, stop int, first_doc_id long"
-_FOUND = "doc_id long, start int, stop int, first_doc_id long, open_window long"
 _STRETCH = "doc_id long, start long, stop long, first_doc_id long"
 
 
@@ -171,56 +169,16 @@ def _extended(min_words: int):
 
 
 def _windows(min_words: int, many):
-    """The hash of each window whose anchor has many places, with its own place."""
+    """The suffixes at anchors with many places, each with the hashes of its windows; ``start`` is where the first begins."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, starts, at, text, _, keys in _each(batches, min_words):
+        for rows, words, starts, at, text, anchors, keys in _each(batches, min_words):
             kept = in_table(many.value, keys)
-            at, text = at[kept], text[kept]
-            windows = _runs(words, min_words)[at].view(np.int64)
-            start = pa.array((at - starts[text]).astype(np.int32))
-            yield pa.record_batch({"window": pa.array(windows), "doc_id": rows.column("doc_id").take(pa.array(text)), "start": start})
-
-    return run
-
-
-def _repeats(min_words: int):
-    """All but the first of each run of equal windows, with the document of the first.
-
-    Equal windows that overlap or touch come out as one row.  Runs at the edges of the partition may have
-    begun in an earlier one or go on in a later one.  Their windows come out with ``open_window`` set: all
-    places of the first run, its first place in a row of its own, and the first place of the last run.
-    """
-
-    def output(doc, start, stop, first, window, settled) -> pa.RecordBatch:
-        start, stop = (pa.array(x, pa.int64()).cast(pa.int32()) for x in (start, stop))
-        return pa.RecordBatch.from_arrays([pa.array(doc), start, stop, pa.array(first), pa.array(window, mask=settled)], names=["doc_id", "start", "stop", "first_doc_id", "open_window"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opening = last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            window, doc, start = (batch.column(c).to_numpy().astype(np.int64) for c in ("window", "doc_id", "start"))
-            begins = last is None
-            if begins:
-                opening, last = window[0], (window[0], doc[0], start[0])
-            # The first place of the run that the batch may go on with stands in front.
-            window, doc, start = (np.concatenate([[x], y]) for x, y in zip(last, (window, doc, start), strict=True))
-            head = np.concatenate([[True], window[1:] != window[:-1]])
-            first = np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))
-            last = window[-1], doc[first[-1]], start[first[-1]]
-            out = np.flatnonzero(~head)
-            if not len(out):
-                continue
-            apart = head[out - 1] | (doc[out] != doc[out - 1]) | (start[out] > start[out - 1] + min_words)
-            if begins:
-                apart[:2] = True
-            a, b = out[apart], out[np.append(apart[1:], True)]
-            yield output(doc[a], start[a], start[b] + min_words, doc[first[a]], window[a], window[a] != opening)
-        if last is not None and last[0] != opening:
-            window, doc, start = last
-            yield output([doc], [start], [start + min_words], [doc], np.array([window]), np.array([False]))
+            at, text, anchors = at[kept], text[kept], anchors[kept]
+            heads = _heads(anchors)
+            windows = pa.ListArray.from_arrays(pa.array(np.append(heads, len(at)), pa.int32()), pa.array(_runs(words, min_words)[at].view(np.int64)))
+            start = pa.array((at - starts[text])[heads].astype(np.int32))
+            yield pa.record_batch({"doc_id": rows.column("doc_id").take(pa.array(text[heads])), "start": start, "windows": windows})
 
     return run
 
@@ -271,18 +229,26 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def _equal_windows(docs: DataFrame, min_words: int, many) -> DataFrame:
-    """Repeated windows whose anchors have many places."""
-    windows = stored(docs.mapInArrow(_windows(min_words, many), "window long, doc_id long, start int"), "windows")
-    order = ["window", "doc_id", "start"]
-    ranged = windows.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(ranged.mapInArrow(_repeats(min_words), _FOUND), "window_repeats")
-
-    # At most two windows per partition are open, so their first places fit anywhere.
-    edges = found.where("open_window IS NOT NULL").drop("first_doc_id")
-    firsts = edges.groupBy("open_window").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    settled = edges.join(F.broadcast(firsts), "open_window").where("doc_id <> first.doc_id OR start <> first.start")
-    settled = settled.select("doc_id", "start", "stop", F.col("first.doc_id").alias("first_doc_id"))
-    return found.where("open_window IS NULL").drop("open_window").unionAll(settled)
+    """The words of repeated windows at anchors with many places, as one row per place."""
+    places = docs.mapInArrow(_windows(min_words, many), "doc_id long, start int, windows array<long>")
+    places = stored(places.withColumn("reach", F.xxhash64("windows")), "crowded_places")
+    # Of places with the same windows throughout, all but the first are copies, and only the first is compared with others.
+    firsts = stored(places.groupBy("reach").agg(F.min(F.struct("doc_id", "start")).alias("place"), F.first("windows").alias("windows")), "distinct_places")
+    windows = firsts.select("reach", "place.doc_id", "place.start", F.posexplode("windows").alias("ahead", "window"))
+    windows = windows.withColumn("own", F.struct("doc_id", (F.col("start") + F.col("ahead")).alias("start")))
+    # Written tables on both sides let adaptive execution split the joins where many places share a key.
+    earliest = windows.groupBy("window").agg(F.min("own").alias("earliest"), F.count("*").alias("places")).where("places > 1")
+    earliest = stored(earliest.drop("places"), "repeated_windows")
+    repeated = F.when(F.col("earliest") != F.col("own"), F.col("ahead"))
+    shared = windows.join(earliest, "window").groupBy("reach").agg(
+        F.min("earliest.doc_id").alias("first_doc_id"), F.min(repeated).alias("low"), F.max(repeated).alias("high")
+    )
+    known = firsts.select("reach", "place").join(shared, "reach", "left")
+    known = stored(known.withColumn("first_doc_id", F.least("place.doc_id", "first_doc_id")), "distinct_repeats")
+    copy = (F.col("doc_id") != F.col("place.doc_id")) | (F.col("start") != F.col("place.start"))
+    low, high = F.when(copy, 0).otherwise(F.col("low")), F.when(copy, F.col("last")).otherwise(F.col("high"))
+    found = places.select("reach", "doc_id", "start", (F.size("windows") - 1).alias("last")).join(known, "reach")
+    return found.select("doc_id", (F.col("start") + low).alias("start"), (F.col("start") + high + min_words).alias("stop"), "first_doc_id").where("start IS NOT NULL")
 
 
 def cut_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
