@@ -10,7 +10,7 @@ import random
 import re
 from collections import Counter
 
-from wattgrid.llm import fill_in_middle, personal_data, queries, spelling
+from wattgrid.llm import common, fill_in_middle, personal_data, queries, spelling
 
 ODD_TEXTS = [None, "", " ", "a", "é", "\x00", "<P>", "a <M", "<S", "😀é1" * 3000, "word " * 20000, "x" * 50000, "tab\tand\nline"]
 
@@ -160,3 +160,19 @@ def test_queries_return_checksums(spark, tmp_path):
     assert spans[1]["base_sha256"] == hashlib.sha256(b"").hexdigest()
     for r in queries.fill_in_middle_texts(spark, f"file://{tmp_path}").collect():
         assert r["restored_sha256"] == hashlib.sha256((texts[r["doc_id"]] or "").encode()).hexdigest()
+
+
+def test_personal_data_is_judged_by_all_finds(spark, monkeypatch):
+    """Every find of a corpus with many of them is among the examples that the trees learn from."""
+    tables = {}
+
+    def stored(df, name):
+        tables[name] = common.stored(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(personal_data, "stored", stored)
+    # Made-up phone numbers.
+    texts = [f"call +1 555 {i // 10_000:03d} {i % 10_000:04d} now" for i in range(12_000)]
+    personal_data.personal_data(_documents(spark, texts))
+    shown = tables["personal_data"].where("role <> 'strict'").count()
+    assert tables["personal_data_examples"].count() == shown >= 24_000

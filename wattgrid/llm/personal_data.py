@@ -5,7 +5,7 @@ phone numbers) and lets wide generators propose overlapping spans that might be
 spelling: a phone number without its country code, an address with ``(at)``.  Boosted trees judge each proposal by
 its format and by the text around it.
 
-The trees learn from the corpus itself.  Each strict find is also shown in other spellings (personal) and in those
+The trees learn from all finds and proposals of the corpus itself.  Each strict find is also shown in other spellings (personal) and in those
 spellings with its digits or parts spoiled (not personal).  The corpus' own proposals count as not personal, with the low
 weight ``UNSURE``, as some are.  Each kind has its own threshold: the score that at most ``FALSE_SHARE`` of the spoiled
 examples pass, measured on texts that the trees did not learn from.
@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 from wattgrid.llm.common import slices, stored
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Proposals and examples that the trees learn from, drawn by a hash of their text's ``doc_id``.
-EXAMPLES = 20_000
 FALSE_SHARE = 0.001
 UNSURE = 0.05
 #: Digit groups in the longest proposal.
@@ -192,12 +190,9 @@ def _judged(found: DataFrame) -> DataFrame:
     """The proposals that the trees take for personal data, the best of those that overlap in one run."""
     shown = found.where("role <> 'strict'")
     proposals = found.where("role = 'proposal'")
-    total = shown.count()
-    if not total:
+    if shown.isEmpty():
         return proposals.drop("features")
-    share = min(1.0, EXAMPLES / total)
-    drawn = shown.where(F.pmod(F.xxhash64("doc_id", "kind", "start", "end", "role"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    examples = stored(drawn.select(
+    examples = stored(shown.select(
         "kind", "role", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("held_out"),
         (F.col("role") == "personal").cast("double").alias("label"),
         F.when(F.col("role") == "proposal", UNSURE).otherwise(1.0).alias("weight"), "features",
