@@ -14,7 +14,9 @@ from wattgrid.operators.grids import sliding_frames
 from wattgrid.operators.impute import fill_from_donor, nearest_fill, replace_from_donor_cells
 from wattgrid.operators.spine import align_to_spine, distinct_or_fail, first_by_order
 from wattgrid.operators.targets import fit_baseline, scale_by_capacity, standardize
+from wattgrid.plans import base
 from wattgrid.plans.prices import block_price_hours
+from wattgrid.sources.tables import Tables
 
 T = dt.datetime
 
@@ -154,3 +156,13 @@ def test_baseline_one_group(spark):
     assert out[0]["offset"] == pytest.approx(2.0, rel=1e-6)
     assert out[0]["scale"] == pytest.approx(math.sqrt(4.5), rel=1e-6)
     assert [r["z"] for r in out] == pytest.approx([-0.4714, 0.9428], abs=1e-4)
+
+
+def test_tasks_for_hourly_targets_follow_the_readings(spark, monkeypatch):
+    """Ten readings and one copy, at most two to a task on average."""
+    rows = [(i, 1, 0, 1, 1.0, 1, T(2024, 3, 1, i), 0, 7) for i in [*range(10), 0]]
+    columns = "row_id long, county int, is_business int, product_type int, target double, is_consumption int, datetime timestamp_ntz, data_block_id int, prediction_unit_id long"
+    monkeypatch.setattr(base, "TASK_READINGS", 2)
+    hours = base.segment_hours(Tables(spark, "").using(meter_readings=spark.createDataFrame(rows, columns)))
+    assert hours.rdd.getNumPartitions() == 6
+    assert sorted(r["target"] for r in hours.collect()) == [1.0] * 10
