@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from wattgrid.session import run_dir
 
-SLICE_BYTES = 2 << 20
+#: Text that a Python worker handles at once; hashing takes about forty times as much memory.
+SLICE_BYTES = 512 << 10
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
