@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from wattgrid.operators.spine import first_by_order
 from wattgrid.plans import tabular
 from wattgrid.sources import tables
 from wattgrid.sources.schemas import B, SCHEMAS
@@ -32,3 +33,13 @@ def test_blocks_stay_whole_through_all_feature_joins(spark, data):
     rows = tabular.joined_features(Tables(spark, f"{data}/sf0.001"))
     spread = rows.groupBy(B, F.spark_partition_id().alias("task")).count().groupBy(B).count()
     assert {r["count"] for r in spread.collect()} == {1}
+
+
+def test_first_rows_are_sorted_after_the_shuffle_only(spark, capsys):
+    """Before it, a task would sort all rows of a large input file."""
+    rows = spark.createDataFrame([(1, 2, "b"), (1, 1, "a"), (2, 1, "c")], "key int, place int, value string")
+    first = first_by_order(rows, ["key"], ["place"])
+    assert sorted(map(tuple, first.collect())) == [(1, "a"), (2, "c")]
+    first.explain()
+    plan = capsys.readouterr().out
+    assert "Sort [" in plan and "Sort [" not in plan[plan.rindex("Exchange") :]
