@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from wattgrid.operators.spine import first_by_order
+from wattgrid.operators.spine import distinct_or_fail, first_by_order
 from wattgrid.plans import tabular
 from wattgrid.sources import tables
 from wattgrid.sources.schemas import B, SCHEMAS
@@ -43,3 +43,12 @@ def test_first_rows_are_sorted_after_the_shuffle_only(spark, capsys):
     first.explain()
     plan = capsys.readouterr().out
     assert "Sort [" in plan and "Sort [" not in plan[plan.rindex("Exchange") :]
+
+
+def test_repeats_collapse_after_the_shuffle_only(spark, capsys):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "c")], "key int, value string")
+    once = distinct_or_fail(rows, ["key"])
+    assert sorted(map(tuple, once.collect())) == [(1, "a"), (2, "c")]
+    once.explain()
+    plan = capsys.readouterr().out
+    assert "Sort [" in plan and "Sort [" not in plan[plan.rindex("Exchange") :]
